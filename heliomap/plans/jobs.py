@@ -77,9 +77,10 @@ def _read_log(spark: SparkSession, log_path: str, run_id: str) -> set[str]:
     return {r[0] for r in log.where(F.col("run_id") == run_id).select("step").distinct().collect()}
 
 
-def _log_step(spark: SparkSession, log_path: str, run_id: str, step: str, rows: int | None = None) -> None:
-    row = [(run_id, step, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), rows)]
-    spark.createDataFrame(row, "run_id string, step string, finished_at timestamp, rows long") \
+def _log_steps(spark: SparkSession, log_path: str, run_id: str, steps: list[str]) -> None:
+    now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    rows = [(run_id, step, now) for step in steps]
+    spark.createDataFrame(rows, "run_id string, step string, finished_at timestamp") \
         .coalesce(1).write.mode("append").parquet(log_path)
 
 
@@ -92,7 +93,8 @@ def multi_year_market_job(spark: SparkSession, base_dir: str, out_dir: str, year
     partitions they write, so reruns never duplicate rows.  A step already logged
     for ``run_id`` is skipped, so restarting a stopped run resumes after its last
     finished step; a new ``run_id`` recomputes everything (picking up late
-    deliveries).  Processing starts only after every ingest step succeeded.
+    deliveries).  All pending years are ingested in one pass over the series and
+    logged together; processing starts only after that step succeeded.
     """
     years = sorted({int(y) for y in years})
     run_id = run_id or uuid.uuid4().hex
@@ -102,14 +104,15 @@ def multi_year_market_job(spark: SparkSession, base_dir: str, out_dir: str, year
     done = _read_log(spark, log_path, run_id)
     t = load_inputs(spark, base_dir)
     usable = {int(r[0]) for r in radiation.usable_years(t["irradiance_files"], years).select("year").collect()}
-    for year in years:
-        step = f"ingest:{year}"
-        if step in done:
-            continue
-        if year in usable:
-            annual = radiation.ingest_radiation(t["ghi_series"], t["grid_sites"], t["irradiance_files"], [year])
-            sinks.write_annual_parquet(annual, radiation_path, "replace", years=[year])
-        _log_step(spark, log_path, run_id, step)
+    pending = [y for y in years if f"ingest:{y}" not in done]
+    todo = [y for y in pending if y in usable]
+    if todo:
+        # One pass over the series for every pending year: the series table is not
+        # laid out by year, so a pass per year would read it once per year.
+        annual = radiation.ingest_radiation(t["ghi_series"], t["grid_sites"], t["irradiance_files"], todo)
+        sinks.write_annual_parquet(annual, radiation_path, "replace", years=todo)
+    if pending:
+        _log_steps(spark, log_path, run_id, [f"ingest:{y}" for y in pending])
     if "market" not in done:
         ingested = [y for y in years if y in usable]
         if ingested:
@@ -119,7 +122,7 @@ def multi_year_market_job(spark: SparkSession, base_dir: str, out_dir: str, year
         planes = scan_years(t["roof_planes"], years)
         market = potential.zip_potential(planes, t["zip_gazetteer"], annual, precision)
         sinks.write_annual_parquet(market, market_path, "replace")
-        _log_step(spark, log_path, run_id, "market")
+        _log_steps(spark, log_path, run_id, ["market"])
     return {"run_id": run_id, "years": years, "market_path": market_path,
             "radiation_path": radiation_path, "log_path": log_path}
 

@@ -297,3 +297,97 @@ def run_daily_market_refresh(spark, base_dir, years=jobs.DEFAULT_REFRESH_YEARS,
     out = new_run_dir(spark, "daily_market_refresh")
     result = jobs.daily_market_refresh_job(spark, base_dir, out, years, precision)
     return spark.read.parquet(result["market_path"]).select(*potential.MARKET_COLUMNS)
+
+
+# --- spatial --------------------------------------------------------------------
+
+def run_nearest_zip(spark, base_dir, radius_miles=25.0):
+    from ..operators import spatial
+    return spatial.nearest_zip(_t(spark, base_dir, "grid_sites"), _t(spark, base_dir, "zip_gazetteer"), radius_miles)
+
+
+def run_zip_nearest_site_ghi(spark, base_dir, radius_miles=25.0):
+    from ..operators import spatial
+    return spatial.zip_nearest_site_ghi(_t(spark, base_dir, "zip_gazetteer"), annual_radiation(spark, base_dir),
+                                        radius_miles)
+
+
+def run_derived_zip_centroids(spark, base_dir):
+    from ..functions import wkt
+    from ..functions.zipcodes import zip5
+    from ..operators import spatial
+    planes = _t(spark, base_dir, "roof_planes", ("zip", "the_geom_4326"))
+    p = wkt.with_geometry(planes, "the_geom_4326", "__geom")
+    p = wkt.with_anchor(p, "__geom", "__a")
+    p = p.select(zip5(F.col("zip")).alias("zip5"), F.col("__a.lat").alias("anchor_lat"),
+                 F.col("__a.lon").alias("anchor_lon"))
+    return spatial.derived_zip_centroids(p, _t(spark, base_dir, "zip_gazetteer"))
+
+
+def run_cell_gap_fill(spark, base_dir, max_ring=3, precision=4):
+    from ..operators import spatial
+    m = market(spark, base_dir, precision)
+    targets = m.where(F.col("geohash").isNotNull() & F.col("avg_ghi").isNull()).select("geohash", "year")
+    known = cells.cell_irradiance_by_year(annual_radiation(spark, base_dir), precision)
+    return spatial.cell_gap_fill(targets, known, precision, max_ring)
+
+
+def run_market_regions(spark, base_dir, precision=4):
+    from ..operators import graph, spatial
+    zc = cells.zip_cells(_t(spark, base_dir, "roof_planes"), _t(spark, base_dir, "zip_gazetteer"), precision)
+    cs = zc.where(F.col("geohash").isNotNull()).select("geohash").distinct()
+    edges = spatial.cell_edges(cs, precision)
+    labels = graph.connected_components(cs.select(F.col("geohash").alias("id")), edges)
+    sized = graph.component_sizes(labels)
+    return sized.select(F.col("id").alias("geohash"), F.col("component").alias("region"),
+                        F.col("size").alias("region_size"))
+
+
+def run_cell_site_density(spark, base_dir, precision=4):
+    from ..operators import spatial
+    sites = cells.geohash_sites(_t(spark, base_dir, "grid_sites"), precision)
+    planes = cells.geohash_roof_planes(_t(spark, base_dir, "roof_planes"), _t(spark, base_dir, "zip_gazetteer"),
+                                       precision)
+    return spatial.cell_site_density(sites, annual_radiation(spark, base_dir), planes, precision)
+
+
+# --- trends and approximate aggregates ------------------------------------------
+
+def run_ghi_interannual_variability(spark, base_dir):
+    from ..operators import trends
+    return trends.ghi_interannual_variability(run_cell_irradiance_by_year(spark, base_dir))
+
+
+def run_ghi_trend_forecast(spark, base_dir):
+    from ..operators import trends
+    return trends.ghi_trend_forecast(run_cell_irradiance_by_year(spark, base_dir))
+
+
+def run_approx_buildings_by_city(spark, base_dir):
+    from ..operators import approx
+    return approx.approx_buildings_by_city(_t(spark, base_dir, "roof_planes"))
+
+
+def run_approx_cell_ghi_quantiles(spark, base_dir, precision=4):
+    from ..functions.geohash import geohash
+    from ..operators import approx
+    rad = annual_radiation(spark, base_dir).withColumn("geohash", geohash("latitude", "longitude", precision))
+    return approx.approx_cell_ghi_quantiles(rad)
+
+
+def run_approx_plane_area_quantiles(spark, base_dir):
+    from ..operators import approx
+    return approx.approx_plane_area_quantiles(_t(spark, base_dir, "roof_planes"))
+
+
+def run_approx_heavy_zips(spark, base_dir):
+    from ..operators import approx
+    return approx.approx_heavy_zips(_t(spark, base_dir, "roof_planes"))
+
+
+def run_sampled_market_by_state(spark, base_dir, fraction=0.1, seed=17):
+    """State market sizes estimated from a sample of the roof planes."""
+    from ..operators import approx
+    planes = approx.sampled_roof_planes(_t(spark, base_dir, "roof_planes"), fraction, seed)
+    m = potential.zip_potential(planes, _t(spark, base_dir, "zip_gazetteer"), annual_radiation(spark, base_dir))
+    return approx.scale_sampled_market(m, fraction)
