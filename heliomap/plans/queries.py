@@ -391,3 +391,51 @@ def run_sampled_market_by_state(spark, base_dir, fraction=0.1, seed=17):
     planes = approx.sampled_roof_planes(_t(spark, base_dir, "roof_planes"), fraction, seed)
     m = potential.zip_potential(planes, _t(spark, base_dir, "zip_gazetteer"), annual_radiation(spark, base_dir))
     return approx.scale_sampled_market(m, fraction)
+
+
+# --- streams --------------------------------------------------------------------
+
+def _stream_of(spark, base_dir, name, max_files_per_trigger=None):
+    from ..sources.tables import table_path
+    from ..streaming import streams
+    schema = _t(spark, base_dir, name).schema
+    return streams.read_stream(spark, table_path(base_dir, name), schema, max_files_per_trigger)
+
+
+def run_stream_series_totals(spark, base_dir):
+    from ..streaming import streams
+    return streams.stream_series_totals(spark, _stream_of(spark, base_dir, "ghi_series"),
+                                        _t(spark, base_dir, "grid_sites"), _t(spark, base_dir, "irradiance_files"),
+                                        new_run_dir(spark, "stream_series_totals"))
+
+
+def run_stream_cell_irradiance(spark, base_dir, precision=4):
+    from ..streaming import streams
+    return streams.stream_cell_irradiance(spark, _stream_of(spark, base_dir, "ghi_series"),
+                                          _t(spark, base_dir, "grid_sites"), _t(spark, base_dir, "irradiance_files"),
+                                          new_run_dir(spark, "stream_cell_irradiance"), precision)
+
+
+def run_stream_zip_totals(spark, base_dir):
+    from ..streaming import streams
+    return streams.stream_zip_totals(spark, _stream_of(spark, base_dir, "roof_planes"),
+                                     new_run_dir(spark, "stream_zip_totals"))
+
+
+def run_stream_zip_potential(spark, base_dir, precision=4):
+    from ..streaming import streams
+    return streams.stream_zip_potential(spark, _stream_of(spark, base_dir, "roof_planes"),
+                                        _t(spark, base_dir, "zip_gazetteer"), annual_radiation(spark, base_dir),
+                                        new_run_dir(spark, "stream_zip_potential"), precision)
+
+
+def run_stream_delivery_counts(spark, base_dir):
+    from ..streaming import streams
+    return streams.stream_delivery_counts(spark, _stream_of(spark, base_dir, "ghi_series"),
+                                          new_run_dir(spark, "stream_delivery_counts"))
+
+
+def run_stream_late_corrections(spark, base_dir):
+    from ..streaming import streams
+    return streams.stream_late_corrections(spark, _stream_of(spark, base_dir, "ghi_series"),
+                                           new_run_dir(spark, "stream_late_corrections"))
