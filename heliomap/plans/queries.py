@@ -439,3 +439,40 @@ def run_stream_late_corrections(spark, base_dir):
     from ..streaming import streams
     return streams.stream_late_corrections(spark, _stream_of(spark, base_dir, "ghi_series"),
                                            new_run_dir(spark, "stream_late_corrections"))
+
+
+# --- models, smoothing and adjacency ---------------------------------------------
+
+def run_impute_sloped_area(spark, base_dir):
+    from ..operators import models
+    return models.impute_sloped_area(_t(spark, base_dir, "roof_planes"), _t(spark, base_dir, "zip_gazetteer"))
+
+
+def run_site_profile_clusters(spark, base_dir, k=4):
+    from ..operators import models
+    daily = run_site_daily_readings(spark, base_dir)
+    return models.site_profile_clusters(daily, k)
+
+
+def run_ghi_surface_model(spark, base_dir, precision=4):
+    """Estimated GHI for market cells and years that have roofs but no sites."""
+    from ..operators import models
+    m = market(spark, base_dir, precision)
+    targets = m.where(F.col("geohash").isNotNull() & F.col("avg_ghi").isNull()).select("geohash", "year")
+    return models.ghi_surface_model(annual_radiation(spark, base_dir), _t(spark, base_dir, "grid_sites"),
+                                    targets, precision)
+
+
+def run_roof_anomaly_scores(spark, base_dir):
+    from ..operators import models
+    return models.roof_anomaly_scores(_t(spark, base_dir, "roof_planes"))
+
+
+def run_irradiance_smoothing(spark, base_dir, precision=4):
+    from ..operators import smoothing
+    return smoothing.irradiance_smoothing(run_cell_irradiance_by_year(spark, base_dir, precision), precision)
+
+
+def run_building_adjacency_groups(spark, base_dir):
+    from ..operators import adjacency
+    return adjacency.building_adjacency_groups(_t(spark, base_dir, "roof_planes"))
