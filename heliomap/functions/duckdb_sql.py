@@ -1,6 +1,6 @@
 """SQL fragments (DuckDB dialect) that state what the queries compute.
 
-They back the reference SQL kept beside each operator, which the test suite runs
+They build the SQL kept beside each operator, which the test suite runs
 in DuckDB over the same tables to check the Spark results.  They are plain text
 builders; nothing here runs on Spark.
 """

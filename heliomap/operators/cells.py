@@ -145,7 +145,7 @@ def geometry_anchors(roof_planes: DataFrame) -> DataFrame:
                      F.when(F.col("__geom.valid"), F.col("__geom.gtype") == "MULTIPOLYGON").alias("is_multipolygon"))
 
 
-# Reference SQL (DuckDB) for the results above, used by the test suite.
+# SQL (DuckDB) stating the results above; the test suite compares them.
 GEOHASH_SITES_SQL = f"""
 SELECT site_id, latitude, longitude, {geohash_sql("latitude", "longitude", 4)} AS geohash FROM grid_sites"""
 

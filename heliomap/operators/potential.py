@@ -196,7 +196,7 @@ def zip_cell_disagreement(zip_market: DataFrame, cell_market_unrounded: DataFram
     )
 
 
-# Reference SQL (DuckDB) for the flagship result, used by the test suite.
+# SQL (DuckDB) stating the flagship result; the test suite compares it.
 ZIP_POTENTIAL_SQL = market_cte(4) + """
 SELECT geohash, year, zip, city, state, country, tot_footprint_m2, tot_flatarea_m2, tot_slopearea_m2,
        tot_developable_area, solar_power, avg_ghi FROM market"""

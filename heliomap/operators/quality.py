@@ -40,7 +40,7 @@ def write_quarantine(df: DataFrame, accepted_path: str, rejected_path: str,
         df.unpersist()
 
 
-# Reference SQL (DuckDB) for the result above, used by the test suite.
+# SQL (DuckDB) stating the result above; the test suite compares it.
 QUARANTINE_GRID_SITES_SQL = """
 SELECT site_id, latitude, longitude,
        CASE WHEN latitude IS NULL OR longitude IS NULL THEN 'missing'

@@ -236,7 +236,7 @@ def monthly_ghi_by_cell(ghi_series: DataFrame, grid_sites: DataFrame,
              F.col("n_sites").cast("long").alias("n_sites"))
 
 
-# Reference SQL (DuckDB) for the results above, used by the test suite.
+# SQL (DuckDB) stating the results above; the test suite compares them.
 _LATEST = """r AS (SELECT *, row_number() OVER (PARTITION BY site_id, year ORDER BY delivered_at DESC) AS rn
        FROM ghi_series),
 n AS (SELECT site_id, year, count(DISTINCT delivered_at) AS n_deliveries FROM ghi_series GROUP BY site_id, year),

@@ -155,8 +155,8 @@ def precision_summary(market: DataFrame, precision: int) -> DataFrame:
     ).select(F.lit(int(precision)).alias("precision"), "*")
 
 
-# Reference SQL (DuckDB) for the reports over the full market, used by the test
-# suite.  Reports with a required year use the latest market year.
+# SQL (DuckDB) stating the reports over the full market; the test suite compares
+# them.  Reports with a required year use the latest market year.
 _M = market_cte(4)
 
 FILTER_MARKET_SQL = _M + "\nSELECT * FROM market"

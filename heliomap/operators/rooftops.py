@@ -183,7 +183,7 @@ def unknown_zip_report(roof_planes: DataFrame, zip_gazetteer: DataFrame) -> Data
     return unlocated.select("zip", "zip5", cause.alias("cause"), "n_planes", dev.alias("dev_area"))
 
 
-# Reference SQL (DuckDB) for the results above, used by the test suite.
+# SQL (DuckDB) stating the results above; the test suite compares them.
 ROOFTOP_TOTALS_BY_ZIP_SQL = """
 SELECT year::INTEGER AS year, zip, city, state, count(*) AS n_planes, sum(footprint_m2) AS tot_footprint_m2,
        sum(flatarea_m2) AS tot_flatarea_m2, sum(slopearea_m2) AS tot_slopearea_m2

@@ -1,4 +1,4 @@
-"""Reference SQL per query name, gathered from the operator modules.
+"""SQL statements of query results, by query name, gathered from the operator modules.
 
 Each entry is DuckDB SQL over the input tables registered as views under their
 names; the test suite runs it beside the Spark query and compares the rows.

@@ -1,4 +1,4 @@
-"""Column contracts of the input tables.
+"""Required columns of the input tables.
 
 Every reader checks the required columns and their types before any row is read,
 and passes extra columns through unchanged.

@@ -4,7 +4,7 @@ Every stream follows one pattern:
 
 1. ``readStream`` over a table folder (new files are new rows, in any order and
    batching);
-2. stream-static joins with small reference tables, then a stateful aggregation
+2. stream-static joins with small lookup tables, then a stateful aggregation
    keyed by the result's key, in update mode, so each micro-batch emits the
    current value of every key it touched;
 3. ``foreachBatch`` writes that batch's rows to ``<table>/batch=<id>``.  Writing a

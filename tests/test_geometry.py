@@ -13,7 +13,7 @@ from heliomap.functions import wkt
 from heliomap.functions.geohash import geohash
 from heliomap.operators import cells, rooftops
 
-from . import reference_geometry as ref
+from . import python_geometry as ref
 
 HAND = [
     ("POLYGON ((0 0, 4 0, 4 4, 0 4, 0 0))", (2, 2), (2, 2), "POLYGON"),

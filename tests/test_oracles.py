@@ -1,4 +1,4 @@
-"""Every query with reference SQL equals it, on sf0.01 and on the odd tables."""
+"""Every query with a SQL statement of its result equals it, on sf0.01 and on the odd tables."""
 
 from __future__ import annotations
 
