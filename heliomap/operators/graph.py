@@ -1,13 +1,16 @@
 """Connected components of large graphs as iterative Spark joins.
 
-Each vertex starts labelled with itself.  A round (1) sends every label along every
-edge and keeps the smallest label seen, then (2) jumps pointers: a vertex takes the
-label of its label.  Labels only decrease and pointer jumping halves distances, so
-a component of diameter d settles in about log2(d) rounds.  After each round the
-labels are checkpointed to the shared checkpoint folder, which cuts the lineage
-and lets a lost executor recompute only the last round.  The loop on the driver
-runs over rounds, never over data; its only action per round is a count of
-changed labels.
+The edge set is rewritten until every component is a star around its smallest
+vertex.  A round has two steps: the large step links every larger neighbour of a
+vertex to the smallest vertex it knows, the small step does so with the smaller
+neighbours.  Both keep the components as they are, and together they shorten even
+long chains by a large factor a round, so the number of rounds grows with the
+logarithm of the graph, not with its diameter.  There is no limit on rounds: the loop
+ends when a round leaves the edges unchanged.
+
+The driver only sees a count and a checksum of the edges per round.  The edges are
+checkpointed to the shared checkpoint folder after each round, which cuts the lineage
+and lets a lost executor repeat one round only.
 """
 
 from __future__ import annotations
@@ -17,35 +20,42 @@ from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
 
-MAX_ROUNDS = 64
+
+def _large_step(edges: DataFrame) -> DataFrame:
+    """Link the larger neighbours of every vertex to its smallest known vertex."""
+    both = edges.union(edges.select(F.col("lo").alias("hi"), F.col("hi").alias("lo"))).toDF("node", "near")
+    least = both.groupBy("node").agg(F.min("near").alias("m")).select("node", F.least("node", "m").alias("m"))
+    return both.where(F.col("near") > F.col("node")).join(least, "node") \
+        .select(F.col("near").alias("hi"), F.col("m").alias("lo")).distinct()
+
+
+def _small_step(edges: DataFrame) -> DataFrame:
+    """Link every vertex and its smaller neighbours to the smallest of them."""
+    least = edges.groupBy("hi").agg(F.min("lo").alias("m"))
+    moved = edges.join(least, "hi").where(F.col("lo") != F.col("m")).select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
+    return moved.union(least.select("hi", F.col("m").alias("lo"))).distinct()
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every vertex with the smallest vertex of its component.
 
     ``vertices`` has column ``id``; ``edges`` has ``src`` and ``dst`` (either
-    direction is enough).  Returns (id, component).
+    direction is enough; loops and repeats do no harm).  Returns (id, component) with
+    one row per distinct vertex; a vertex without edges is its own component.
     """
-    spark = vertices.sparkSession
-    ensure_checkpoint_dir(spark)
-    e = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))) \
-        .where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = vertices.select("id").distinct().withColumn("component", F.col("id")).checkpoint()
-    for _ in range(max_rounds):
-        sent = e.join(labels.select(F.col("id").alias("src"), F.col("component").alias("l")), "src") \
-            .groupBy(F.col("dst").alias("id")).agg(F.min("l").alias("m"))
-        moved = labels.join(sent, "id", "left").select(
-            "id", F.least(F.col("component"), F.coalesce(F.col("m"), F.col("component"))).alias("component"))
-        hop = moved.select(F.col("id").alias("component"), F.col("component").alias("c2"))
-        jumped = moved.join(hop, "component", "left").select(
-            "id", F.least(F.col("component"), F.coalesce(F.col("c2"), F.col("component"))).alias("component"))
-        jumped = jumped.checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("component", "old"), "id") \
-            .where(F.col("component") != F.col("old")).count()
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
+    ensure_checkpoint_dir(vertices.sparkSession)
+    state = edges.where(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo")).distinct().checkpoint()
+    seen = None
+    while True:
+        mark = state.agg(F.count("*"), F.bit_xor(F.xxhash64("hi", "lo"))).first()
+        if mark[0] == 0 or mark == seen:
+            break
+        seen = mark
+        state = _small_step(_large_step(state)).checkpoint()
+    roots = state.select(F.col("hi").alias("id"), F.col("lo").alias("root"))
+    return vertices.select("id").distinct().join(roots, "id", "left") \
+        .select("id", F.coalesce("root", "id").alias("component"))
 
 
 def component_sizes(labels: DataFrame) -> DataFrame:
