@@ -8,6 +8,7 @@ enough because the model looks at structure and never at what the words say.
 from __future__ import annotations
 
 import random
+import re
 
 # label, markup ({} is a place for text), fewest and most words per place
 REGIONS = (
@@ -52,7 +53,7 @@ def labelled_pages(count: int, seed: int = 3) -> list[str]:
         name = "-".join(rng.sample(names, rng.choice([1, 1, 2]))) if rng.random() < 0.9 or "<div" in markup and not label else "box"
         while "{}" in markup:
             markup = markup.replace("{}", text(low, high), 1)
-        return f'<div data-main="{label}">' + markup.replace("{c}", name) + "</div>"
+        return re.sub(r"^<\w+", lambda tag: f'{tag[0]} data-main="{label}"', markup.replace("{c}", name))
 
     pages = []
     for _ in range(count):

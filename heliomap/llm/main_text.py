@@ -288,7 +288,7 @@ def marked_articles(pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> li
     single = pages.where(F.regexp_count("html", F.lit("(?i)<article[ >]")) == 1).select("html", F.xxhash64("html").alias("h"))
     chosen = [r[0] for r in single.orderBy("h").limit(max_pages).select("html").collect()]
     plain = lambda i: "article" if i % 4 else "div"
-    return [re.sub("(?i)</article>", f"</{plain(i)}></div>", re.sub("(?i)<article(?=[ >])", f'<div data-main="1"><{plain(i)}', html))
+    return [re.sub("(?i)</article>", f"</{plain(i)}>", re.sub("(?i)<article(?=[ >])", f'<{plain(i)} data-main="1"', html))
             for i, html in enumerate(chosen)]
 
 

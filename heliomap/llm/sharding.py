@@ -13,6 +13,7 @@ are left.  Groups large enough to matter by themselves are never piled up.
 from __future__ import annotations
 
 import heapq
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -51,6 +52,17 @@ def balanced_parts(sizes: list[int], parts: int) -> list[int]:
     return result
 
 
+def _pile_up(level: str, parts: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """A function that combines one block's items into ``parts`` named piles."""
+    def piles(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["size", "key"], ascending=False)
+        chosen = balanced_parts(rows["size"].tolist(), parts)
+        return pd.DataFrame({"key": rows["key"], "size": rows["size"],
+                             "pile": [f"{level}-{rows['block'].iloc[0]}-{p}" for p in chosen]})
+
+    return piles
+
+
 def assign_groups(groups: DataFrame, shards: int = SHARDS) -> DataFrame:
     """A shard for every group: (key, shard) from one row per group (key string, size long)."""
     total = groups.agg(F.sum("size")).first()[0] or 0
@@ -60,14 +72,8 @@ def assign_groups(groups: DataFrame, shards: int = SHARDS) -> DataFrame:
     while (count := items.count()) > 2 * BLOCK_ITEMS:
         blocks, level = -(-count // BLOCK_ITEMS), f"pile-{len(levels)}"
 
-        def piles(rows: pd.DataFrame, level: str = level) -> pd.DataFrame:
-            rows = rows.sort_values(["size", "key"], ascending=False)
-            parts = balanced_parts(rows["size"].tolist(), shards)
-            return pd.DataFrame({"key": rows["key"], "size": rows["size"],
-                                 "pile": [f"{level}-{rows['block'].iloc[0]}-{p}" for p in parts]})
-
         small = items.where(~large).withColumn("block", F.pmod(F.xxhash64("key", F.lit(level)), F.lit(blocks)))
-        piled = stored(small.groupBy("block").applyInPandas(piles, "key string, size long, pile string"), "shard-piles")
+        piled = stored(small.groupBy("block").applyInPandas(_pile_up(level, shards), "key string, size long, pile string"), "shard-piles")
         levels.append(piled.select("key", "pile"))
         items = stored(items.where(large).select("key", "size").union(
             piled.groupBy("pile").agg(F.sum("size").alias("size"))), "shard-items")

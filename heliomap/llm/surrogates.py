@@ -68,7 +68,7 @@ def _normal(value: Column, kind: Column) -> Column:
     """What all spellings of one value share: its letters and digits in lower case, the last
     ten digits of a phone number, a person's surname."""
     plain = F.lower(F.regexp_replace(value, r"[^\p{L}\p{N}]", ""))
-    return F.when(kind == "phone", F.right(plain, F.lit(10))).when(kind == "person", F.lower(F.regexp_extract(value, r"\S+$", 0))) \
+    return F.when(kind == "address", value).when(kind == "phone", F.right(plain, F.lit(10))).when(kind == "person", F.lower(F.regexp_extract(value, r"\S+$", 0))) \
         .when(kind == "email", F.lower(value)).when(kind == "secret", F.regexp_replace(value, f"^{SECRET_NAME}", "")).otherwise(plain)
 
 
@@ -151,7 +151,8 @@ def surrogate(value: Column, attempt: Column, key: str) -> Column:
 
 
 def _entity_key(value: Column) -> Column:
-    return bind(_kind(value), lambda kind: F.concat_ws(":", kind, _normal(value, kind)))
+    """What a value is known by: its kind and its normalized form."""
+    return bind(value, lambda v: bind(_kind(v), lambda kind: F.concat_ws(":", kind, _normal(v, kind))))
 
 
 def colliding_values(values: DataFrame, key: str) -> DataFrame:
