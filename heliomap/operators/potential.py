@@ -60,6 +60,12 @@ def zip_potential(roof_planes: DataFrame, zip_gazetteer: DataFrame, radiation: D
     so the row count is that of the rooftop groups.
     """
     totals = rooftop_totals_by_zip(project_rooftops(roof_planes)).drop("n_planes")
+    return market_of_totals(totals, zip_gazetteer, radiation, precision)
+
+
+def market_of_totals(totals: DataFrame, zip_gazetteer: DataFrame, radiation: DataFrame,
+                     precision: int = 4) -> DataFrame:
+    """The ZIP market of roof areas already totalled per (year, zip, city, state)."""
     located = locate_zips(totals, zip_gazetteer, precision)
     means = _known_cells(cell_irradiance_by_year(radiation, precision)).select("geohash", "year", "avg_ghi")
     market = located.join(means, ["geohash", "year"], "left")

@@ -61,10 +61,9 @@ def latest_totals(ghi_series: DataFrame) -> DataFrame:
         "site_id", "year", "delivered_at",
         series_total(F.col("ghi")).alias("total"),
     )
-    latest = per_row.groupBy("site_id", "year").agg(
-        F.max_by(F.struct("delivered_at", "total"), F.col("delivered_at")).alias("l"))
-    return latest.select("site_id", "year", F.col("l.delivered_at").alias("delivered_at"),
-                         F.col("l.total").alias("total"))
+    # Plain numbers, unlike structs, are aggregated by hashing without a sort.
+    return per_row.groupBy("site_id", "year").agg(
+        F.max("delivered_at").alias("delivered_at"), F.max_by("total", "delivered_at").alias("total"))
 
 
 def latest_series_deliveries(ghi_series: DataFrame) -> DataFrame:

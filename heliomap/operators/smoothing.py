@@ -6,7 +6,8 @@ values of its eight neighbours of the same year (weight ``neighbour_weight`` eac
 a Jacobi iteration that converges because every weight is positive and the raw
 term anchors each cell.  Rounds run as joins; values are checkpointed to the
 shared folder after each round, and the loop stops when the largest change falls
-below ``tolerance`` (relative) or after ``max_rounds``.
+below ``tolerance`` (relative); the raw term shrinks every change by a fixed factor a
+round, so this always happens.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from .spatial import with_neighbours
 
 
 def irradiance_smoothing(cell_years: DataFrame, precision: int = 4, neighbour_weight: float = 1.0,
-                         tolerance: float = 1e-6, max_rounds: int = 50) -> DataFrame:
+                         tolerance: float = 1e-6) -> DataFrame:
     """Smoothed mean per (geohash, year), with the raw mean, site count and rounds."""
     ensure_checkpoint_dir(cell_years.sparkSession)
     base = cell_years.where(F.col("geohash").isNotNull() & F.col("avg_ghi").isNotNull()) \
@@ -32,7 +33,8 @@ def irradiance_smoothing(cell_years: DataFrame, precision: int = 4, neighbour_we
     values = base.select("geohash", "year", F.col("raw").alias("v")).checkpoint()
     lam = F.lit(float(neighbour_weight))
     rounds = 0
-    for rounds in range(1, max_rounds + 1):
+    while True:
+        rounds += 1
         nb = edges.join(values.select(F.col("geohash").alias("neighbour"), "year", F.col("v").alias("nv")),
                         ["neighbour", "year"]).groupBy("geohash", "year").agg(
             F.sum("nv").alias("s"), F.count("*").alias("c"))

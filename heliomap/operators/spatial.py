@@ -25,9 +25,10 @@ DEFAULT_RADIUS_MILES = 25.0
 
 
 def _grid(radius_miles: float):
-    side = search_cell_degrees(radius_miles)
+    # The side divides 360 degrees, so that the columns meet at the date line.
+    n_cols = max(1, int(360.0 / search_cell_degrees(radius_miles)))
+    side = 360.0 / n_cols
     n_rows = int(math.ceil(180.0 / side))
-    n_cols = int(math.ceil(360.0 / side))
     return side, n_rows, n_cols
 
 

@@ -1,9 +1,8 @@
 """Batch jobs that read the input tables, write datasets and can be rerun safely.
 
 * ``ingest_radiation_job``: series → annual site totals, written by year;
-* ``multi_year_market_job``: ingest each year of a range, then the ZIP market over
-  the range, replacing the years it writes and logging every finished step so a
-  restarted run resumes after its last finished step;
+* ``multi_year_market_job``: add each year of a range, then size the ZIP market over all
+  years added so far, logging every finished year so a restarted run resumes there;
 * ``daily_market_refresh_job``: the scheduled entry point over the configured
   years; every run leaves the same table for the same inputs.
 """
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from ..operators import potential, radiation
+from ..operators.rooftops import project_rooftops, rooftop_totals_by_zip
 from ..sources import sinks
 from ..sources.tables import read_table, scan_years
 
@@ -84,57 +84,74 @@ def _log_steps(spark: SparkSession, log_path: str, run_id: str, steps: list[str]
         .coalesce(1).write.mode("append").parquet(log_path)
 
 
+def _add_year(tables: dict[str, DataFrame], year: int, usable: bool, radiation_path: str, rooftops_path: str) -> None:
+    """Replace one year's radiation and the roof totals of that year's deliveries."""
+    if usable:
+        annual = radiation.ingest_radiation(tables["ghi_series"], tables["grid_sites"], tables["irradiance_files"], [year])
+        sinks.write_annual_parquet(annual, radiation_path, "replace", years=[year])
+    planes = project_rooftops(scan_years(tables["roof_planes"], [year]))
+    rooftop_totals_by_zip(planes).drop("n_planes").withColumn("delivery_year", F.lit(year)) \
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("delivery_year").parquet(rooftops_path)
+
+
 def multi_year_market_job(spark: SparkSession, base_dir: str, out_dir: str, years,
                           precision: int = 4, run_id: str | None = None) -> dict:
-    """Ingest every year of ``years``, then compute the ZIP market over them.
-
-    Layout below ``out_dir``: ``radiation_annual/year=…``, ``market/year=…`` and the
-    step log ``runs``.  Each year's radiation and the market replace exactly the
-    partitions they write, so reruns never duplicate rows.  A step already logged
-    for ``run_id`` is skipped, so restarting a stopped run resumes after its last
-    finished step; a new ``run_id`` recomputes everything (picking up late
-    deliveries).  All pending years are ingested in one pass over the series and
-    logged together; processing starts only after that step succeeded.
+    """Add every year of ``years`` to the market table, then size the market anew.
+
+    Layout below ``out_dir``: ``radiation_annual/year=…``, ``rooftops/delivery_year=…``,
+    ``market/year=…`` and the step log ``runs``.  A delivery may hold roof planes surveyed
+    in neighbouring years, so the totals are kept per delivery, and the market is built
+    from all deliveries added so far: years can be added in any order and ranges, and
+    again, with the result of one run over all of them.
+
+    Each finished year is logged.  A run that was stopped and is started again with the
+    same ``run_id``, years and precision goes on with its first unfinished year; a new
+    ``run_id`` recomputes its years and so picks up late deliveries.
     """
     years = sorted({int(y) for y in years})
     run_id = run_id or uuid.uuid4().hex
-    radiation_path = f"{out_dir}/radiation_annual"
-    market_path = f"{out_dir}/market"
-    log_path = f"{out_dir}/runs"
-    done = _read_log(spark, log_path, run_id)
+    run_key = _run_key(run_id, years, precision)
+    radiation_path, rooftops_path = f"{out_dir}/radiation_annual", f"{out_dir}/rooftops"
+    market_path, log_path = f"{out_dir}/market", f"{out_dir}/runs"
+    done = _read_log(spark, log_path, run_key)
     t = load_inputs(spark, base_dir)
     usable = {int(r[0]) for r in radiation.usable_years(t["irradiance_files"], years).select("year").collect()}
-    pending = [y for y in years if f"ingest:{y}" not in done]
-    todo = [y for y in pending if y in usable]
-    if todo:
-        # One pass over the series for every pending year: the series table is not
-        # laid out by year, so a pass per year would read it once per year.
-        annual = radiation.ingest_radiation(t["ghi_series"], t["grid_sites"], t["irradiance_files"], todo)
-        sinks.write_annual_parquet(annual, radiation_path, "replace", years=todo)
-    if pending:
-        _log_steps(spark, log_path, run_id, [f"ingest:{y}" for y in pending])
-    if "market" not in done:
-        ingested = [y for y in years if y in usable]
-        if ingested:
-            annual = spark.read.parquet(radiation_path).where(F.col("year").isin(ingested))
+    for year in years:
+        if f"year:{year}" not in done:
+            _add_year(t, year, year in usable, radiation_path, rooftops_path)
+            _log_steps(spark, log_path, run_key, [f"year:{year}"])
+    if years and "market" not in done:
+        if sinks.existing_years(spark, radiation_path):
+            annual = spark.read.parquet(radiation_path)
         else:
             annual = radiation.ingest_radiation(t["ghi_series"], t["grid_sites"], t["irradiance_files"], [])
-        planes = scan_years(t["roof_planes"], years)
-        market = potential.zip_potential(planes, t["zip_gazetteer"], annual, precision)
+        sums = [F.sum(c).alias(c) for c in ("tot_footprint_m2", "tot_flatarea_m2", "tot_slopearea_m2")]
+        totals = spark.read.parquet(rooftops_path).groupBy("year", "zip", "city", "state").agg(*sums)
+        market = potential.market_of_totals(totals, t["zip_gazetteer"], annual, precision)
         sinks.write_annual_parquet(market, market_path, "replace")
-        _log_steps(spark, log_path, run_id, ["market"])
+        _log_steps(spark, log_path, run_key, ["market"])
     return {"run_id": run_id, "years": years, "market_path": market_path,
             "radiation_path": radiation_path, "log_path": log_path}
 
 
+def _run_key(run_id: str, years: list[int], precision: int) -> str:
+    """A run is resumed only with the parameters it began with."""
+    return f"{run_id}|{','.join(map(str, years))}|{precision}"
+
+
 def daily_market_refresh_job(spark: SparkSession, base_dir: str, out_dir: str,
                              years=DEFAULT_REFRESH_YEARS, precision: int = 4,
                              run_id: str | None = None) -> dict:
     """The scheduled daily run: ingest, then process the configured years.
 
-    ``run_id`` defaults to the current UTC date, so a run restarted the same day
-    resumes from its first unfinished step, and the next day's run recomputes
-    every year with the deliveries that arrived since.
+    Runs are numbered within the UTC day.  An unfinished run of the day is resumed; after
+    a finished one, the next run takes a new number and recomputes every year with the
+    deliveries that have arrived since.
     """
-    run_id = run_id or _dt.datetime.now(_dt.timezone.utc).strftime("%Y-%m-%d")
+    if run_id is None:
+        day, number = _dt.datetime.now(_dt.timezone.utc).strftime("%Y-%m-%d"), 1
+        wanted = sorted({int(y) for y in years})
+        while "market" in _read_log(spark, f"{out_dir}/runs", _run_key(f"{day}.{number}", wanted, precision)):
+            number += 1
+        run_id = f"{day}.{number}"
     return multi_year_market_job(spark, base_dir, out_dir, years, precision, run_id)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,7 +46,8 @@ def directory_year_suffix(year: int) -> str:
 def in_directory_years(years) -> F.Column:
     """Rows whose ``source_dir`` ends in '_' plus a year's last two digits."""
     suffixes = sorted({directory_year_suffix(y) for y in years})
-    return F.col("source_dir").rlike("_(" + "|".join(suffixes) + ")$")
+    # Suffix tests reach the Parquet reader, a regular expression would not.
+    return reduce(or_, (F.col("source_dir").endswith(f"_{s}") for s in suffixes), F.lit(False))
 
 
 def scan_years(roof_planes: DataFrame, years) -> DataFrame:

@@ -30,6 +30,43 @@ def test_multi_year_market_rerun_and_resume(spark, odd):
     assert_same_rows(rows_of_spark(got), rows_of_spark(expected), abs_=1e-6, label="market")
 
 
+def test_ranges_in_any_order_equal_one_run(spark, odd):
+    out = tempfile.mkdtemp(prefix="market-")
+    for years in (range(2009, 2012), range(2005, 2010), range(2011, 2016)):
+        path = jobs.multi_year_market_job(spark, odd, out, years)["market_path"]
+    expected = q.run_zip_potential(spark, odd)
+    got = spark.read.parquet(path).select(*expected.columns)
+    assert_same_rows(rows_of_spark(got), rows_of_spark(expected), abs_=1e-6, label="ranges")
+
+
+def test_second_run_of_a_day_takes_late_deliveries_and_a_stopped_run_resumes(spark, odd, monkeypatch):
+    folder, out, years = tempfile.mkdtemp(prefix="tables-"), tempfile.mkdtemp(prefix="market-"), (2008, 2009)
+    for name in ("irradiance_files", "zip_gazetteer", "grid_sites", "roof_planes"):
+        os.symlink(f"{odd}/{name}.parquet", f"{folder}/{name}.parquet")
+    series = spark.read.parquet(f"{odd}/ghi_series.parquet")
+    series.write.parquet(f"{folder}/ghi_series.parquet")
+    energy = lambda run: spark.read.parquet(run["market_path"]).agg(F.sum("solar_power")).first()[0]
+    before = energy(jobs.daily_market_refresh_job(spark, folder, out, years))
+    # A made-up late delivery that corrects every series to one unit a day.
+    late = series.withColumn("delivered_at", F.expr("timestamp '2030-01-01'")).withColumn("ghi", F.expr("array(cast(1 as smallint))"))
+    late.write.mode("append").parquet(f"{folder}/ghi_series.parquet")
+    added, add = [], jobs._add_year
+
+    def stops_at_2009(tables, year, *rest):
+        if year == 2009 and 2009 not in added:
+            added.append(year)
+            raise RuntimeError("stopped")
+        added.append(year)
+        add(tables, year, *rest)
+
+    monkeypatch.setattr(jobs, "_add_year", stops_at_2009)
+    with pytest.raises(RuntimeError):
+        jobs.daily_market_refresh_job(spark, folder, out, years)
+    after = energy(jobs.daily_market_refresh_job(spark, folder, out, years))
+    assert added == [2008, 2009, 2009]
+    assert 0 < after < before / 100
+
+
 def test_ingest_refuses_existing_year_unless_replacing(spark, odd):
     out = tempfile.mkdtemp(prefix="rad-") + "/annual"
     rep = jobs.ingest_radiation_job(spark, odd, out)

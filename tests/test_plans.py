@@ -33,5 +33,11 @@ def test_year_filter_reaches_scan(spark, sf001):
     from heliomap.sources.tables import load_rooftop_year
     plan = _plan(load_rooftop_year(spark, sf001, 2011))
     scans = [line for line in plan.splitlines() if "FileScan" in line]
-    assert any("PushedFilters" in line and "source_dir" in line for line in scans)
+    assert any("StringEndsWith(source_dir" in line for line in scans)
     assert all("the_geom_4326" not in line for line in scans)
+
+
+def test_newest_delivery_is_found_without_a_sort(spark, sf001):
+    from heliomap.operators.radiation import latest_totals
+    plan = _plan(latest_totals(spark.read.parquet(f"{sf001}/ghi_series.parquet")))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan

@@ -120,3 +120,41 @@ def test_cell_gap_fill_equals_ring_scan(spark, sf001):
             assert r.ring is None
         else:
             assert r.ring == exp[0] and r.n_cells == exp[2] and math.isclose(r.filled_ghi, exp[1], rel_tol=1e-9)
+
+
+def test_radius_search_equals_all_pairs_near_date_line_and_poles(spark):
+    """Made-up points close to ±180 degrees and to the poles, at several radii."""
+    import random
+    from heliomap.functions.geodesy import haversine_miles
+    from heliomap.operators.spatial import radius_pairs
+    rng = random.Random(8)
+    point = lambda i: (i, rng.choice([rng.uniform(-60, 60), rng.uniform(88, 90), -rng.uniform(88, 90)]) if i % 3 else rng.uniform(0, 1),
+                       rng.choice([-1, 1]) * rng.uniform(179, 180))
+    a = spark.createDataFrame([point(i) for i in range(150)], "a long, latitude double, longitude double")
+    b = spark.createDataFrame([point(i) for i in range(150)], "b long, latitude double, longitude double")
+    both = a.toDF("a", "y", "x").crossJoin(b.toDF("b", "v", "u")).withColumn("d", haversine_miles("y", "x", "v", "u")).cache()
+    for radius in (5.0, 25.0, 30.0, 130.0):
+        found = {(r.a, r.b) for r in radius_pairs(a, ["a"], b, ["b"], radius).select("a", "b").collect()}
+        assert found == {(r.a, r.b) for r in both.where(both.d <= radius).select("a", "b").collect()} and found
+
+
+def test_components_of_a_long_chain_and_a_sparse_grid(spark):
+    import random
+    from heliomap.operators.graph import connected_components
+    rng = random.Random(9)
+    names = rng.sample(range(10 ** 6), 1000)
+    chain = list(zip(names, names[1:]))
+    cells = {(x, y) for x in range(60) for y in range(40) if rng.random() < 0.6}
+    number = {c: 2_000_000 + i for i, c in enumerate(rng.sample(sorted(cells), len(cells)))}
+    grid = [(number[c], number[d]) for c in cells for d in ((c[0] + 1, c[1]), (c[0], c[1] + 1)) if d in cells]
+    root = {i: i for i in [*names, *number.values()]}
+    def top(i):
+        while root[i] != i:
+            i = root[i]
+        return i
+    for a, b in chain + grid:
+        low, high = sorted((top(a), top(b)))
+        root[high] = low
+    found = connected_components(spark.createDataFrame([(i,) for i in root], "id long"),
+                                 spark.createDataFrame(chain + grid, "src long, dst long")).collect()
+    assert {r.id: r.component for r in found} == {i: top(i) for i in root}
