@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -39,7 +40,7 @@ def shared_dir(spark: SparkSession) -> str:
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint directory).
     Only when neither is set, as in a local run, a fresh local folder is created
-    and installed as the checkpoint directory.
+    and installed as the checkpoint directory; on a cluster that is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -47,6 +48,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="heliomap-")
     spark.sparkContext.setCheckpointDir(local)
     return local
