@@ -2,19 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import new_run_dir
 
-def rows_where(df: DataFrame, flag: str) -> DataFrame:
-    """Keep the rows whose boolean column ``flag`` is true, dropping ``flag``.
+# A stored table of at most this many narrow rows (some MB) is sent to every executor.
+BROADCAST_ROWS = 100_000
 
-    A plain ``where`` on a column computed by a chain of projections is pushed
-    below them, and Catalyst then inlines every intermediate column into the
-    predicate, repeating costly array work once per reference.  Expressing the
-    selection as a generator (a row explodes into one copy or none) keeps it
-    above the projections that compute ``flag``.
+
+def with_settled(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column that later filters use as it is.
+
+    Catalyst moves a filter below the projections that compute its columns and then
+    repeats their expressions inside the filter, once per reference.  A generator (each
+    row explodes into itself) stops the filter above the computed column.
+    """
+    return df.withColumn(name, F.explode(F.array(value)))
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` below the cluster's shared folder and read it back.
+
+    Later steps start from the written rows: a lost executor repeats only its own
+    tasks, and rows computed once are not computed again by each use.
     """
-    keep = "__keep"
-    one = F.array_compact(F.array(F.when(F.col(flag), F.lit(True))))
-    return df.withColumn(keep, F.explode(one)).drop(keep, flag)
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def small_side(table: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if its row count allows; otherwise Spark joins by shuffling."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table

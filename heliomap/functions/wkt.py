@@ -25,6 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .frames import with_settled
 from .geodesy import EARTH_RADIUS_M
 
 # Grammar pieces for the compact form made by ``_compact``: upper case, single
@@ -49,9 +50,10 @@ _BODY = {
 _MEMBER = "(?:" + "|".join(
     rf"{name}{_TAG}(?:{body}| EMPTY)" for name, body in _BODY.items()
 ) + ")"
-_BODY["GEOMETRYCOLLECTION"] = rf"\({_MEMBER}(?:,{_MEMBER})*+\)"
+# A collection whose members have all been folded into the mark "_".
+_FOLDED = rf"GEOMETRYCOLLECTION{_TAG}(?:\(_(?:,_)*+\)| EMPTY)"
+_ANY_POLYGON = rf"POLYGON{_TAG}(?:{_BODY['MULTIPOLYGON']}|{_POLY})"
 
-GEOMETRY_TYPES = tuple(_BODY)
 POLYGONAL = ("POLYGON", "MULTIPOLYGON")
 LINEAR = ("LINESTRING", "MULTILINESTRING")
 PUNTAL = ("POINT", "MULTIPOINT")
@@ -88,17 +90,16 @@ def _rings(texts: Column) -> Column:
     return F.transform(texts, _coords)
 
 
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread rows over at least one partition per core before CPU-heavy parsing.
+def _is_collection(text: Column) -> Column:
+    """Whether compact text is a well-formed collection, nested to any depth.
 
-    A large scan already yields many more partitions than cores and is returned
-    unchanged; only an input read as a handful of partitions (one small file, one
-    row group) is redistributed round-robin, so no core sits idle.
+    Simple members are folded into a mark, then collections of marks into a mark, once for
+    every collection in the text.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    depth = F.regexp_count(text, F.lit("GEOMETRYCOLLECTION"))
+    folded = F.aggregate(F.sequence(F.lit(1), depth), F.regexp_replace(text, _MEMBER, "_"),
+                         lambda acc, _: F.regexp_replace(acc, _FOLDED, "_"))
+    return ~text.contains("_") & (folded == "_")
 
 
 def _temp(name: str) -> str:
@@ -111,7 +112,6 @@ def with_geometry(df: DataFrame, text_col: str, out: str = "geom") -> DataFrame:
     Parsing runs in stages, each kept in its own column, so every regular
     expression is evaluated once per row.
     """
-    df = spread_for_cpu(df)
     text = F.col(text_col)
     s, word, empty, body, formed, parts = (_temp(n) for n in ("s", "word", "empty", "body", "formed", "parts"))
     df = df.withColumn(s, _compact(text))
@@ -123,6 +123,7 @@ def with_geometry(df: DataFrame, text_col: str, out: str = "geom") -> DataFrame:
     for name, pattern in _BODY.items():
         formed_expr = F.when(w == name, e | b.rlike(rf"^{pattern}$")).otherwise(formed_expr)
     df = df.withColumn(formed, formed_expr)
+    df = df.withColumn(formed, F.when(w == "GEOMETRYCOLLECTION", _is_collection(F.col(s))).otherwise(F.col(formed)))
     f = F.col(formed)
     parts_expr = (
         F.when(w == "MULTIPOLYGON",
@@ -142,10 +143,13 @@ def with_geometry(df: DataFrame, text_col: str, out: str = "geom") -> DataFrame:
         first, last = F.get(r, 0), F.get(r, n - 1)
         return (n >= 4) & (first["x"] == last["x"]) & (first["y"] == last["y"])
 
+    member_rings = F.flatten(F.transform(F.regexp_extract_all(F.col(s), F.lit(_ANY_POLYGON), 0),
+                                         lambda p: F.regexp_extract_all(p, F.lit(r"\(([^()]+)\)"), 1)))
     closed = F.when(w.isin(*POLYGONAL) & pa.isNotNull(),
-                    F.forall(F.flatten(pa), ring_closed)).otherwise(F.lit(True))
+                    F.forall(F.flatten(pa), ring_closed)) \
+        .when(f & (w == "GEOMETRYCOLLECTION"), F.forall(_rings(member_rings), ring_closed)).otherwise(F.lit(True))
     valid = F.when(text.isNotNull(), f & F.coalesce(closed, F.lit(False)))
-    df = df.withColumn(out, F.struct(
+    df = with_settled(df, out, F.struct(
         F.when(valid, w).alias("gtype"),
         valid.alias("valid"),
         F.when(valid, e).alias("empty"),
@@ -254,7 +258,7 @@ def with_centroid(df: DataFrame, geom_col: str = "geom", out: str = "centroid")
           .when(use_line, t["ly"] / t["l"])
           .when(t["n"] > 0, t["py"] / t["n"]))
     ok = g["valid"] & ~g["empty"] & (g["gtype"] != "GEOMETRYCOLLECTION") & x0.isNotNull()
-    df = df.withColumn(out, F.when(ok, F.struct((x0 + dx).alias("lon"), (y0 + dy).alias("lat"))))
+    df = with_settled(df, out, F.when(ok, F.struct((x0 + dx).alias("lon"), (y0 + dy).alias("lat"))))
     return df.drop(origin, stats, tot)
 
 
@@ -273,7 +277,7 @@ def with_anchor(df: DataFrame, geom_col: str = "geom", out: str = "anchor") -> D
     c = _temp("centroid")
     df = with_centroid(df, geom_col, c)
     g = F.col(geom_col)
-    df = df.withColumn(out, F.when(g["gtype"] == "MULTIPOLYGON", bbox_southwest(g)).otherwise(F.col(c)))
+    df = with_settled(df, out, F.when(g["gtype"] == "MULTIPOLYGON", bbox_southwest(g)).otherwise(F.col(c)))
     return df.drop(c)
 
 
@@ -308,10 +312,5 @@ def with_sphere_area(df: DataFrame, geom_col: str = "geom", out: str = "area_m2"
 
     df = df.withColumn(ringa, F.transform(_indexed_rings(g["parts"]), ring_area2))
     total2 = F.aggregate(F.col(ringa), F.lit(0.0), lambda acc, a: acc + a)
-    df = df.withColumn(out, F.when(g["valid"] & g["gtype"].isin(*POLYGONAL) & ~g["empty"], total2 / 2))
+    df = with_settled(df, out, F.when(g["valid"] & g["gtype"].isin(*POLYGONAL) & ~g["empty"], total2 / 2))
     return df.drop(origin, ringa)
-
-
-def vertex_count(parsed: Column) -> Column:
-    """Number of vertices of a parsed geometry, null without parts."""
-    return F.when(parsed["parts"].isNotNull(), F.size(F.flatten(F.flatten(parsed["parts"]))))

@@ -1,67 +1,119 @@
 """Groups of roof planes whose outlines touch or overlap, across building ids.
 
-Planes are compared through their bounding boxes: a plane is copied to every cell
-of a fine grid (``cell_degrees``, about 55 m at the default) its box touches, the
-copies are joined on the cell, and pairs whose boxes intersect (sharing an edge or
-corner counts) become edges.  Connected components of those edges are the
-structures.  Each pair is formed only in the grid cells both boxes share, and
-exact duplicate rows are one plane.
+Equal outlines, such as those of one roof in the surveys of several years, are one shape.
+A shape is copied to every cell of a fine grid (``cell_degrees``, about 55 m at the
+default) that its bounding box meets, and shapes are joined on the cell.  Pairs whose
+boxes meet are formed once, in the first cell that both boxes share, and then tested on
+their outlines: two shapes touch if edges cross, a corner of one lies on an edge of the other
+(within about a centimetre), or one lies inside the other.  Connected components of the touching pairs are the structures.
+
+An outline of more than ``MAX_SPAN_DEGREES`` (about two kilometres) is no roof but has a
+stray vertex.  It touches nothing and is a structure of its own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from ..functions import wkt
-from ..functions.frames import rows_where
-from .graph import component_sizes, connected_components
+from ..session import ensure_checkpoint_dir
+from .graph import connected_components
 
 DEFAULT_CELL_DEGREES = 0.0005
+MAX_SPAN_DEGREES = 0.02
+TOLERANCE_DEGREES = 1e-7
+
+
+def _edges(rings: list[np.ndarray]) -> np.ndarray:
+    """Edges (x0, y0, x1, y1) of rings given as x, y, x, y, ...; a single point is an edge of length 0."""
+    points = [np.asarray(r, dtype=float).reshape(-1, 2) for r in rings]
+    return np.concatenate([np.hstack([p[:-1], p[1:]]) if len(p) > 1 else np.hstack([p, p]) for p in points])
+
+
+def _reaches(points: np.ndarray, edges: np.ndarray, closed: bool) -> bool:
+    """Whether a point lies on one of the edges or, for ``closed`` rings, between them."""
+    a, d = edges[:, :2], edges[:, 2:] - edges[:, :2]
+    away = points[:, None] - a
+    along = np.clip((away * d).sum(2) / np.maximum((d * d).sum(1), 1e-300), 0, 1)
+    if (np.hypot(*np.moveaxis(away - along[..., None] * d, 2, 0)) <= TOLERANCE_DEGREES).any():
+        return True
+    if not closed:
+        return False
+    spans = (a[:, 1] > points[:, None, 1]) != (edges[:, 3] > points[:, None, 1])
+    with np.errstate(divide="ignore", invalid="ignore"):
+        right = away[..., 0] < d[:, 0] * away[..., 1] / d[:, 1]
+    return bool(((spans & right).sum(1) % 2 == 1).any())
+
+
+def outlines_touch(a: list[np.ndarray], b: list[np.ndarray], a_closed: bool = True, b_closed: bool = True) -> bool:
+    """Whether two outlines share a point.  Closed ones are areas, in which inner rings are holes."""
+    one, other = _edges(a), _edges(b)
+    if _reaches(one[:, :2], other, b_closed) or _reaches(one[:, 2:], other, b_closed) \
+            or _reaches(other[:, :2], one, a_closed) or _reaches(other[:, 2:], one, a_closed):
+        return True
+
+    def sides(line: np.ndarray, points: np.ndarray) -> np.ndarray:
+        d, away = line[:, None, 2:] - line[:, None, :2], points[None] - line[:, None, :2]
+        return np.sign(d[..., 0] * away[..., 1] - d[..., 1] * away[..., 0])
+
+    return bool(((sides(one, other[:, :2]) * sides(one, other[:, 2:]) < 0)
+                 & (sides(other, one[:, :2]) * sides(other, one[:, 2:]) < 0).T).any())
+
+
+@F.pandas_udf(BooleanType())
+def _touch(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
+    for columns in batches:
+        yield pd.Series([outlines_touch(*row) for row in zip(*columns)], dtype=bool)
+
+
+def outline_id(text: Column) -> Column:
+    """The id that equal outlines share."""
+    return F.xxhash64(text)
+
+
+def shapes(roof_planes: DataFrame) -> DataFrame:
+    """One row per distinct usable outline: shape_id, rings, closed, and its box x0, y0, x1, y1."""
+    df = wkt.with_geometry(roof_planes.select("the_geom_4326").distinct(), "the_geom_4326", "__geom")
+    rings = F.transform(F.flatten("__geom.parts"), lambda ring: F.flatten(F.transform(ring, lambda p: F.array(p["x"], p["y"]))))
+    df = df.where(F.size(F.flatten("__geom.parts")) > 0).select(
+        outline_id(F.col("the_geom_4326")).alias("shape_id"), rings.alias("rings"),
+        F.col("__geom.gtype").isin(*wkt.POLYGONAL).alias("closed"))
+    ends = [pick(F.transform(F.flatten("rings"), lambda v, i: F.when(i % 2 == axis, v))).alias(f"{name}{end}")
+            for end, pick in ((0, F.array_min), (1, F.array_max)) for axis, name in ((0, "x"), (1, "y"))]
+    return df.select("*", *ends)
 
 
-def plane_boxes(roof_planes: DataFrame) -> DataFrame:
-    """Distinct planes with an id and the bounding box of their geometry."""
-    cols = ["gid", "bldg_fid", "source_dir", "the_geom_4326"]
-    df = roof_planes.select(*cols).dropDuplicates()
-    df = df.withColumn("plane_id", F.xxhash64(*cols))
-    df = wkt.with_geometry(df, "the_geom_4326", "__geom")
-    pts = F.flatten(F.flatten(F.col("__geom.parts")))
-    xs, ys = F.transform(pts, lambda p: p["x"]), F.transform(pts, lambda p: p["y"])
-    df = df.withColumn("__box", F.struct(F.array_min(xs).alias("x0"), F.array_min(ys).alias("y0"),
-                                         F.array_max(xs).alias("x1"), F.array_max(ys).alias("y1")))
-    df = df.select("plane_id", "gid", "bldg_fid", "source_dir", F.col("__box.*"))
-    flag = F.col("x0").isNotNull() & F.col("y0").isNotNull()
-    return rows_where(df.withColumn("__boxed", flag), "__boxed")
-
-
-def touching_pairs(boxes: DataFrame, cell_degrees: float = DEFAULT_CELL_DEGREES) -> DataFrame:
-    """Edges (src, dst) between planes whose bounding boxes intersect."""
-    d = F.lit(float(cell_degrees))
-    cells = boxes.select(
-        "plane_id", "x0", "y0", "x1", "y1",
-        F.explode(F.flatten(F.transform(
-            F.sequence(F.floor(F.col("x0") / d).cast("long"), F.floor(F.col("x1") / d).cast("long")),
-            lambda cx: F.transform(
-                F.sequence(F.floor(F.col("y0") / d).cast("long"), F.floor(F.col("y1") / d).cast("long")),
-                lambda cy: F.struct(cx.alias("cx"), cy.alias("cy")))))).alias("c"))
-    a = cells.select(F.col("c").alias("c"), F.col("plane_id").alias("src"), *[F.col(k).alias(f"a_{k}") for k in ("x0", "y0", "x1", "y1")])
-    b = cells.select(F.col("c").alias("c"), F.col("plane_id").alias("dst"), *[F.col(k).alias(f"b_{k}") for k in ("x0", "y0", "x1", "y1")])
-    pairs = a.join(b, "c").where(
-        (F.col("src") < F.col("dst"))
+def touching_pairs(shapes: DataFrame, cell_degrees: float = DEFAULT_CELL_DEGREES) -> DataFrame:
+    """Pairs (src, dst) of different shapes that touch, src below dst."""
+    cell = lambda c: F.floor(F.col(c) / F.lit(float(cell_degrees))).cast("long")
+    small = shapes.where((F.col("x1") - F.col("x0") <= MAX_SPAN_DEGREES) & (F.col("y1") - F.col("y0") <= MAX_SPAN_DEGREES))
+    # A margin of the tolerance lets boxes meet that are a rounding error apart.
+    grown = small.withColumns({c: F.col(c) + F.lit(sign * TOLERANCE_DEGREES) for c, sign in (("x0", -1), ("y0", -1), ("x1", 1), ("y1", 1))})
+    cells = grown.withColumn("cx", F.explode(F.sequence(cell("x0"), cell("x1")))) \
+        .withColumn("cy", F.explode(F.sequence(cell("y0"), cell("y1"))))
+    side = lambda name: cells.select("cx", "cy", *[F.col(c).alias(f"{name}_{c}") for c in (*shapes.columns,)])
+    first = (F.col("cx") == F.greatest(cell("a_x0"), cell("b_x0"))) & (F.col("cy") == F.greatest(cell("a_y0"), cell("b_y0")))
+    near = side("a").join(side("b"), ["cx", "cy"]).where(
+        (F.col("a_shape_id") < F.col("b_shape_id")) & first
         & (F.col("a_x0") <= F.col("b_x1")) & (F.col("b_x0") <= F.col("a_x1"))
         & (F.col("a_y0") <= F.col("b_y1")) & (F.col("b_y0") <= F.col("a_y1")))
-    return pairs.select("src", "dst").distinct()
+    return near.where(_touch("a_rings", "b_rings", "a_closed", "b_closed")) \
+        .select(F.col("a_shape_id").alias("src"), F.col("b_shape_id").alias("dst"))
 
 
 def building_adjacency_groups(roof_planes: DataFrame, cell_degrees: float = DEFAULT_CELL_DEGREES) -> DataFrame:
-    """Every distinct plane with a geometry, its structure id (the smallest plane id
-    in its group), the group's plane count and its number of buildings."""
-    boxes = plane_boxes(roof_planes).checkpoint()
-    edges = touching_pairs(boxes, cell_degrees)
-    labels = component_sizes(connected_components(boxes.select(F.col("plane_id").alias("id")), edges))
-    out = boxes.join(labels.select(F.col("id").alias("plane_id"), "component", "size"), "plane_id")
-    n_bldg = out.groupBy("component").agg(F.count_distinct("bldg_fid").cast("long").alias("n_buildings"))
-    out = out.join(n_bldg, "component")
-    return out.select("gid", "bldg_fid", "source_dir", "plane_id", F.col("component").alias("group_id"),
-                      F.col("size").alias("group_size"), "n_buildings")
+    """Every distinct plane with a usable outline, the id of its structure, and the
+    structure's number of planes and of buildings."""
+    ensure_checkpoint_dir(roof_planes.sparkSession)
+    found = shapes(roof_planes).checkpoint()
+    labels = connected_components(found.select(F.col("shape_id").alias("id")), touching_pairs(found, cell_degrees))
+    planes = roof_planes.select("gid", "bldg_fid", "source_dir", outline_id(F.col("the_geom_4326")).alias("id")).distinct()
+    planes = planes.join(labels, "id").withColumnRenamed("component", "group_id")
+    sizes = planes.groupBy("group_id").agg(F.count("*").alias("group_size"), F.count_distinct("bldg_fid").alias("n_buildings"))
+    return planes.join(sizes, "group_id").select("gid", "bldg_fid", "source_dir", "group_id", "group_size", "n_buildings")

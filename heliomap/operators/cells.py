@@ -97,8 +97,7 @@ def cell_irradiance_all_years(radiation: DataFrame, precision: int = 4) -> DataF
     ).select("geohash", "avg_ghi", F.col("n_site_years").cast("long").alias("n_site_years"))
 
 
-def with_plane_cells(roof_planes: DataFrame, zip_gazetteer: DataFrame, precision: int = 4,
-                     keep_anchor: bool = False) -> DataFrame:
+def with_plane_cells(roof_planes: DataFrame, zip_gazetteer: DataFrame, precision: int = 4) -> DataFrame:
     """Add ``geohash`` and ``source`` to every roof plane.
 
     The cell is that of the geometry's anchor (south-west corner of the bounding
@@ -111,11 +110,10 @@ def with_plane_cells(roof_planes: DataFrame, zip_gazetteer: DataFrame, precision
     df = df.withColumn("__geo_cell", geohash(F.col("__anchor.lat"), F.col("__anchor.lon"), precision))
     df = locate_zips(df, zip_gazetteer, precision)
     df = df.withColumnRenamed("geohash", "__zip_cell")
+    df = df.withColumn("__zip_cell", F.when(F.col("__anchor").isNull(), F.col("__zip_cell")))
     df = df.withColumn("geohash", F.coalesce("__geo_cell", "__zip_cell")).withColumn(
         "source",
         F.when(F.col("__geo_cell").isNotNull(), "geometry").when(F.col("__zip_cell").isNotNull(), "zip"))
-    if keep_anchor:
-        df = df.withColumn("anchor_lat", F.col("__anchor.lat")).withColumn("anchor_lon", F.col("__anchor.lon"))
     return df.drop("__geom", "__anchor", "__geo_cell", "__zip_cell", "zip5", "zip_latitude", "zip_longitude")
 
 

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.duckdb_sql import market_cte
+from ..functions.frames import small_side, stored
 from .cells import (cell_irradiance_all_years, cell_irradiance_by_year, locate_zips,
                     with_plane_cells)
 from .rooftops import project_rooftops, rooftop_totals_by_zip
@@ -66,8 +67,17 @@ def zip_potential(roof_planes: DataFrame, zip_gazetteer: DataFrame, radiation: D
 def market_of_totals(totals: DataFrame, zip_gazetteer: DataFrame, radiation: DataFrame,
                      precision: int = 4) -> DataFrame:
     """The ZIP market of roof areas already totalled per (year, zip, city, state)."""
+    return market_of_means(totals, zip_gazetteer, cell_means(radiation, precision), precision)
+
+
+def cell_means(radiation: DataFrame, precision: int = 4) -> DataFrame:
+    """Mean annual irradiance (geohash, year, avg_ghi) of the located cells."""
+    return _known_cells(cell_irradiance_by_year(radiation, precision)).select("geohash", "year", "avg_ghi")
+
+
+def market_of_means(totals: DataFrame, zip_gazetteer: DataFrame, means: DataFrame, precision: int = 4) -> DataFrame:
+    """The ZIP market of totalled roof areas under the given ``cell_means``."""
     located = locate_zips(totals, zip_gazetteer, precision)
-    means = _known_cells(cell_irradiance_by_year(radiation, precision)).select("geohash", "year", "avg_ghi")
     market = located.join(means, ["geohash", "year"], "left")
     dev = F.col("tot_flatarea_m2") + F.col("tot_slopearea_m2")
     return market.select(
@@ -88,7 +98,7 @@ def zip_cell_potential_unrounded(roof_planes: DataFrame, zip_gazetteer: DataFram
         F.sum("footprint_m2").alias("tot_footprint_m2"),
         F.sum("flatarea_m2").alias("tot_flatarea_m2"),
         F.sum("slopearea_m2").alias("tot_slopearea_m2"))
-    means = _known_cells(cell_irradiance_by_year(radiation, precision)).select("geohash", "year", "avg_ghi")
+    means = cell_means(radiation, precision)
     market = totals.join(means, ["geohash", "year"], "left")
     dev = F.col("tot_flatarea_m2") + F.col("tot_slopearea_m2")
     return market.select(
@@ -114,11 +124,18 @@ def zip_cell_potential(roof_planes: DataFrame, zip_gazetteer: DataFrame, radiati
 
 def plane_cells_with_mean(roof_planes: DataFrame, zip_gazetteer: DataFrame, radiation: DataFrame,
                           precision: int = 4) -> DataFrame:
-    """Every plane with its cell and the cell's mean GHI over all years (unrounded)."""
+    """Every plane with its cell and the cell's mean GHI over all years (unrounded).
+
+    The means are written first, so that their row count tells whether they can go to the
+    planes; outlines are then never shuffled.  If the planes must be shuffled, those without
+    a cell are spread by building instead of meeting in one task.
+    """
     placed = with_plane_cells(roof_planes, zip_gazetteer, precision)
-    means = _known_cells(cell_irradiance_all_years(radiation, precision)).select(
-        "geohash", F.col("avg_ghi").alias("cell_mean_ghi"))
-    return placed.join(means, "geohash", "left")
+    means = stored(_known_cells(cell_irradiance_all_years(radiation, precision)).select(
+        F.col("geohash").alias("__cell"), F.col("avg_ghi").alias("cell_mean_ghi")), "cell-means")
+    key = F.coalesce("geohash", F.concat(F.lit("none-"), F.col("bldg_fid").cast("string")))
+    return placed.withColumn("__key", key).join(small_side(means), F.col("__key") == F.col("__cell"), "left") \
+        .drop("__key", "__cell")
 
 
 def plane_potential(roof_planes: DataFrame, zip_gazetteer: DataFrame, radiation: DataFrame,

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import wkt
-from ..functions.frames import rows_where
 from ..functions.duckdb_sql import gazetteer_cte, zip5_sql
 from ..functions.zipcodes import zip5
 from .cells import locate_zips, with_plane_cells
@@ -141,7 +140,7 @@ def plane_area_check(roof_planes: DataFrame) -> DataFrame:
     df = wkt.with_geometry(roof_planes.select("gid", "bldg_fid", "source_dir", "flatarea_m2",
                                               "slopearea_m2", "the_geom_4326"), "the_geom_4326", "__geom")
     df = wkt.with_sphere_area(df, "__geom", "geom_area_m2")
-    df = rows_where(df.withColumn("__positive", F.col("geom_area_m2") > 0), "__positive")
+    df = df.where(F.col("geom_area_m2") > 0)
     reported = F.col("flatarea_m2") + F.col("slopearea_m2")
     return df.select("gid", "bldg_fid", "source_dir", "geom_area_m2", reported.alias("reported_area_m2"),
                      (reported / F.col("geom_area_m2")).alias("ratio"))

@@ -16,7 +16,6 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.frames import rows_where
 from ..functions.geodesy import EARTH_RADIUS_MILES, haversine_miles, search_cell_degrees
 from ..functions.geohash import decode_cell, geohash, geohash_from_cell, grid_size, valid_point
 from .cells import gazetteer_points
@@ -124,7 +123,7 @@ def derived_zip_centroids(plane_anchors: DataFrame, zip_gazetteer: DataFrame) ->
     ``plane_anchors`` holds ``zip5``, ``anchor_lat`` and ``anchor_lon`` per plane.
     """
     flag = F.col("zip5").isNotNull() & F.col("anchor_lat").isNotNull() & F.col("anchor_lon").isNotNull()
-    anchored = rows_where(plane_anchors.withColumn("__anchored", flag), "__anchored")
+    anchored = plane_anchors.where(flag)
     est = anchored.groupBy("zip5").agg(
         F.count("*").cast("long").alias("n_planes"),
         F.avg("anchor_lat").alias("latitude"), F.avg("anchor_lon").alias("longitude"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..operators import cells, potential, radiation, reports, rooftops
 from ..session import new_run_dir
-from ..sources.tables import load_rooftop_year, read_table
+from ..sources.tables import load_rooftop_year, read_outlines, read_table
 from . import jobs
 
 FLAGSHIP_PRECISION = 4
@@ -85,16 +85,16 @@ def run_geohash_sites(spark, base_dir, precision=4):
 
 
 def run_geohash_roof_planes(spark, base_dir, precision=4):
-    return cells.geohash_roof_planes(_t(spark, base_dir, "roof_planes"), _t(spark, base_dir, "zip_gazetteer"),
+    return cells.geohash_roof_planes(read_outlines(spark, base_dir), _t(spark, base_dir, "zip_gazetteer"),
                                      precision)
 
 
 def run_geometry_centroids(spark, base_dir):
-    return cells.geometry_centroids(_t(spark, base_dir, "roof_planes"))
+    return cells.geometry_centroids(read_outlines(spark, base_dir))
 
 
 def run_geometry_anchors(spark, base_dir):
-    return cells.geometry_anchors(_t(spark, base_dir, "roof_planes"))
+    return cells.geometry_anchors(read_outlines(spark, base_dir))
 
 
 def run_zip_cells(spark, base_dir, precision=4):
@@ -122,7 +122,7 @@ def run_rooftop_totals_by_zip(spark, base_dir):
 
 
 def run_rooftop_totals_by_zip_cell(spark, base_dir, precision=4):
-    return rooftops.rooftop_totals_by_zip_cell(_t(spark, base_dir, "roof_planes"),
+    return rooftops.rooftop_totals_by_zip_cell(read_outlines(spark, base_dir),
                                                _t(spark, base_dir, "zip_gazetteer"), precision)
 
 
@@ -139,15 +139,15 @@ def run_building_rollup(spark, base_dir):
 
 
 def run_quarantine_roof_planes(spark, base_dir):
-    return rooftops.quarantine_roof_planes(_t(spark, base_dir, "roof_planes"), _t(spark, base_dir, "zip_gazetteer"))
+    return rooftops.quarantine_roof_planes(read_outlines(spark, base_dir), _t(spark, base_dir, "zip_gazetteer"))
 
 
 def run_geometry_kind_summary(spark, base_dir):
-    return rooftops.geometry_kind_summary(_t(spark, base_dir, "roof_planes"))
+    return rooftops.geometry_kind_summary(read_outlines(spark, base_dir))
 
 
 def run_plane_area_check(spark, base_dir):
-    return rooftops.plane_area_check(_t(spark, base_dir, "roof_planes"))
+    return rooftops.plane_area_check(read_outlines(spark, base_dir))
 
 
 def run_roof_orientation_mix(spark, base_dir):
@@ -171,28 +171,28 @@ def run_zip_potential(spark, base_dir, precision=FLAGSHIP_PRECISION):
 
 
 def run_zip_cell_potential(spark, base_dir, precision=4):
-    return potential.zip_cell_potential(_t(spark, base_dir, "roof_planes"), _t(spark, base_dir, "zip_gazetteer"),
+    return potential.zip_cell_potential(read_outlines(spark, base_dir), _t(spark, base_dir, "zip_gazetteer"),
                                         annual_radiation(spark, base_dir), precision)
 
 
 def run_plane_potential(spark, base_dir, precision=4):
-    return potential.plane_potential(_t(spark, base_dir, "roof_planes"), _t(spark, base_dir, "zip_gazetteer"),
+    return potential.plane_potential(read_outlines(spark, base_dir), _t(spark, base_dir, "zip_gazetteer"),
                                      annual_radiation(spark, base_dir), precision)
 
 
 def run_building_potential(spark, base_dir, precision=4):
-    return potential.building_potential(_t(spark, base_dir, "roof_planes"), _t(spark, base_dir, "zip_gazetteer"),
+    return potential.building_potential(read_outlines(spark, base_dir), _t(spark, base_dir, "zip_gazetteer"),
                                         annual_radiation(spark, base_dir), precision)
 
 
 def run_top_buildings_by_city(spark, base_dir, k=10, state=None, precision=4):
-    return potential.top_buildings_by_city(_t(spark, base_dir, "roof_planes"), _t(spark, base_dir, "zip_gazetteer"),
+    return potential.top_buildings_by_city(read_outlines(spark, base_dir), _t(spark, base_dir, "zip_gazetteer"),
                                            annual_radiation(spark, base_dir), k, state, precision)
 
 
 def run_zip_cell_disagreement(spark, base_dir, precision=4):
     rad = annual_radiation(spark, base_dir)
-    roofs, gaz = _t(spark, base_dir, "roof_planes"), _t(spark, base_dir, "zip_gazetteer")
+    roofs, gaz = read_outlines(spark, base_dir), _t(spark, base_dir, "zip_gazetteer")
     zm = potential.zip_potential(roofs, gaz, rad, precision)
     cm = potential.zip_cell_potential_unrounded(roofs, gaz, rad, precision)
     return potential.zip_cell_disagreement(zm, cm)
@@ -316,7 +316,7 @@ def run_derived_zip_centroids(spark, base_dir):
     from ..functions import wkt
     from ..functions.zipcodes import zip5
     from ..operators import spatial
-    planes = _t(spark, base_dir, "roof_planes", ("zip", "the_geom_4326"))
+    planes = read_outlines(spark, base_dir, ("zip", "the_geom_4326"))
     p = wkt.with_geometry(planes, "the_geom_4326", "__geom")
     p = wkt.with_anchor(p, "__geom", "__a")
     p = p.select(zip5(F.col("zip")).alias("zip5"), F.col("__a.lat").alias("anchor_lat"),
@@ -346,7 +346,7 @@ def run_market_regions(spark, base_dir, precision=4):
 def run_cell_site_density(spark, base_dir, precision=4):
     from ..operators import spatial
     sites = cells.geohash_sites(_t(spark, base_dir, "grid_sites"), precision)
-    planes = cells.geohash_roof_planes(_t(spark, base_dir, "roof_planes"), _t(spark, base_dir, "zip_gazetteer"),
+    planes = cells.geohash_roof_planes(read_outlines(spark, base_dir), _t(spark, base_dir, "zip_gazetteer"),
                                        precision)
     return spatial.cell_site_density(sites, annual_radiation(spark, base_dir), planes, precision)
 

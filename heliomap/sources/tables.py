@@ -38,6 +38,17 @@ def read_table(spark: SparkSession, base_dir: str, name: str,
                         table=name, columns=columns)
 
 
+def read_outlines(spark: SparkSession, base_dir: str, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """The roof planes for jobs that parse their outlines, which takes far longer than reading them.
+
+    One row group is read by one task.  A table of fewer row groups than cores is dealt
+    out evenly, so that all cores parse; a larger one stays where it lies.
+    """
+    planes = read_table(spark, base_dir, "roof_planes", columns)
+    cores = spark.sparkContext.defaultParallelism
+    return planes if planes.rdd.getNumPartitions() >= cores else planes.repartition(cores)
+
+
 def directory_year_suffix(year: int) -> str:
     """The two-digit suffix that names a year's rooftop delivery directories."""
     return f"{int(year) % 100:02d}"
