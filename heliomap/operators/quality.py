@@ -20,24 +20,11 @@ def quarantine_grid_sites(grid_sites: DataFrame) -> DataFrame:
     return grid_sites.select("site_id", "latitude", "longitude", site_reason().alias("reason"))
 
 
-def split_by_reason(df: DataFrame, reason_col: str = "reason") -> tuple[DataFrame, DataFrame]:
-    """Accepted rows (null reason, without the column) and rejected rows."""
-    accepted = df.where(F.col(reason_col).isNull()).drop(reason_col)
-    rejected = df.where(F.col(reason_col).isNotNull())
-    return accepted, rejected
-
-
-def write_quarantine(df: DataFrame, accepted_path: str, rejected_path: str,
-                     reason_col: str = "reason", mode: str = "overwrite") -> None:
-    """Write accepted rows to one table and rejected rows, with their reason, to a
-    quarantine table.  The input is cached for the two writes."""
-    df = df.persist()
-    try:
-        accepted, rejected = split_by_reason(df, reason_col)
-        accepted.write.mode(mode).parquet(accepted_path)
-        rejected.write.mode(mode).parquet(rejected_path)
-    finally:
-        df.unpersist()
+def write_quarantine(df: DataFrame, path: str) -> DataFrame:
+    """Write accepted rows (null ``reason``) to ``path/accepted=true`` and rejected rows to
+    the quarantine table ``path/accepted=false``, in one pass, and return all rows read back."""
+    df.withColumn("accepted", F.col("reason").isNull()).write.partitionBy("accepted").parquet(path)
+    return df.sparkSession.read.parquet(path).select(*df.columns)
 
 
 # SQL (DuckDB) stating the result above; the test suite compares it.

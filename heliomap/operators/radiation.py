@@ -78,26 +78,17 @@ def latest_series_deliveries(ghi_series: DataFrame) -> DataFrame:
 
 
 def upsert_current_series(current: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Merge new deliveries into a current-series table keyed by (site_id, year).
+    """Merge deliveries into a table of current series: (site_id, year, delivered_at, ghi, deliveries).
 
-    A newer delivery replaces an older one and an older one never replaces a newer
-    one; ``n_deliveries`` counts distinct delivery times seen on either side.
+    A newer delivery replaces an older one and an older one never replaces a newer one.
+    ``deliveries`` holds every delivery time seen, so merging the same rows again changes
+    nothing.
     """
-    cur = current.select("site_id", "year", "delivered_at", "ghi",
-                         F.col("n_deliveries").alias("n_prev"))
-    new = deliveries.groupBy("site_id", "year").agg(
-        F.max_by(F.struct("delivered_at", "ghi"), F.col("delivered_at")).alias("l"),
-        F.collect_set("delivered_at").alias("times"),
-    )
-    joined = cur.join(new, ["site_id", "year"], "full_outer")
-    newer = F.col("l").isNotNull() & (F.col("delivered_at").isNull() | (F.col("l.delivered_at") > F.col("delivered_at")))
-    unseen = F.size(F.filter(F.coalesce(F.col("times"), F.array()), lambda t: (t != F.col("delivered_at")) | F.col("delivered_at").isNull()))
-    return joined.select(
-        "site_id", "year",
-        F.when(newer, F.col("l.delivered_at")).otherwise(F.col("delivered_at")).alias("delivered_at"),
-        F.when(newer, F.col("l.ghi")).otherwise(F.col("ghi")).alias("ghi"),
-        (F.coalesce(F.col("n_prev"), F.lit(0)) + unseen).cast("long").alias("n_deliveries"),
-    )
+    columns = ("site_id", "year", "delivered_at", "ghi")
+    new = deliveries.select(*columns, F.array("delivered_at").alias("deliveries"))
+    return current.select(*columns, "deliveries").union(new).groupBy("site_id", "year").agg(
+        F.max("delivered_at").alias("delivered_at"), F.max_by("ghi", "delivered_at").alias("ghi"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("deliveries")))).alias("deliveries"))
 
 
 def ingest_radiation(ghi_series: DataFrame, grid_sites: DataFrame, irradiance_files: DataFrame,

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from ..functions.frames import stored
 from ..operators import potential, radiation
 from ..operators.rooftops import project_rooftops, rooftop_totals_by_zip
 from ..sources import sinks
@@ -69,6 +70,24 @@ def ingest_radiation_job(spark: SparkSession, base_dir: str, output_path: str, y
     return report
 
 
+def update_current_series(spark: SparkSession, deliveries: DataFrame, table_path: str) -> DataFrame:
+    """Upsert deliveries into the current-series table at ``table_path``, which is made if absent.
+
+    The table has one row per site and year (see ``radiation.upsert_current_series``) and is
+    partitioned by year.  Only the years that were delivered are rewritten, from a copy
+    written first, so a run that stops halfway can simply be repeated.
+    """
+    try:
+        current = spark.read.parquet(table_path)
+    except AnalysisException:
+        current = spark.createDataFrame([], deliveries.select("site_id", "year", "delivered_at", "ghi").schema) \
+            .withColumn("deliveries", F.array("delivered_at"))
+    years = [r[0] for r in deliveries.select("year").distinct().collect()]
+    merged = stored(radiation.upsert_current_series(current.where(F.col("year").isin(years)), deliveries), "series-merged")
+    sinks.write_annual_parquet(merged, table_path, "replace")
+    return spark.read.schema(merged.schema).parquet(table_path)
+
+
 def _read_log(spark: SparkSession, log_path: str, run_id: str) -> set[str]:
     try:
         log = spark.read.parquet(log_path)

@@ -43,7 +43,9 @@ def run_site_alignment_report(spark, base_dir):
 
 
 def run_latest_series_deliveries(spark, base_dir):
-    return radiation.latest_series_deliveries(_t(spark, base_dir, "ghi_series"))
+    """All deliveries merged into a fresh current-series table, read back."""
+    current = jobs.update_current_series(spark, _t(spark, base_dir, "ghi_series"), new_run_dir(spark, "current_series"))
+    return current.select("site_id", "year", "delivered_at", "ghi", F.size("deliveries").cast("long").alias("n_deliveries"))
 
 
 def run_site_daily_readings(spark, base_dir):
@@ -139,7 +141,10 @@ def run_building_rollup(spark, base_dir):
 
 
 def run_quarantine_roof_planes(spark, base_dir):
-    return rooftops.quarantine_roof_planes(read_outlines(spark, base_dir), _t(spark, base_dir, "zip_gazetteer"))
+    """Roof planes in a table of accepted and one of rejected rows, read back together."""
+    from ..operators import quality
+    checked = rooftops.quarantine_roof_planes(read_outlines(spark, base_dir), _t(spark, base_dir, "zip_gazetteer"))
+    return quality.write_quarantine(checked, new_run_dir(spark, "roof_planes_checked"))
 
 
 def run_geometry_kind_summary(spark, base_dir):
@@ -160,7 +165,8 @@ def run_unknown_zip_report(spark, base_dir):
 
 def run_quarantine_grid_sites(spark, base_dir):
     from ..operators import quality
-    return quality.quarantine_grid_sites(_t(spark, base_dir, "grid_sites"))
+    checked = quality.quarantine_grid_sites(_t(spark, base_dir, "grid_sites"))
+    return quality.write_quarantine(checked, new_run_dir(spark, "grid_sites_checked"))
 
 
 # --- potential ------------------------------------------------------------------
@@ -450,8 +456,8 @@ def run_impute_sloped_area(spark, base_dir):
 
 def run_site_profile_clusters(spark, base_dir, k=4):
     from ..operators import models
-    daily = run_site_daily_readings(spark, base_dir)
-    return models.site_profile_clusters(daily, k)
+    return models.site_profile_clusters(_t(spark, base_dir, "ghi_series"), _t(spark, base_dir, "grid_sites"),
+                                        _t(spark, base_dir, "irradiance_files"), k)
 
 
 def run_ghi_surface_model(spark, base_dir, precision=4):

@@ -19,14 +19,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.utils import AnalysisException
 
-from ..functions.geohash import geohash
+from ..functions.frames import stored
 from ..operators import potential
-from ..operators.cells import locate_zips
+from ..operators.cells import cell_irradiance_by_year
 from ..operators.radiation import series_total, usable_years
 
 
@@ -38,11 +37,12 @@ def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: i
     """
     norm = path.rstrip("/")
     parent, name = norm.rsplit("/", 1)
-    files = spark.read.parquet(path).inputFiles()
+    location = spark._jvm.org.apache.hadoop.fs.Path(norm)
+    store = location.getFileSystem(spark._jsc.hadoopConfiguration())
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(int(max_files_per_trigger)))
-    if len(files) == 1 and files[0].rstrip("/").endswith("/" + name):
+    if store.getFileStatus(location).isFile():
         return reader.option("pathGlobFilter", name).parquet(parent)
     return reader.parquet(path)
 
@@ -55,12 +55,32 @@ def batch_writer(table_path: str, prepare: Callable[[DataFrame], DataFrame] | No
     return write
 
 
+def _snapshots(spark: SparkSession, table_path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(f"{table_path}_snapshots")
+    except AnalysisException:
+        return None
+
+
 def current_rows(spark: SparkSession, table_path: str, key: list[str]) -> DataFrame:
-    """Newest row per key across the batch folders of a streamed table."""
-    log = spark.read.parquet(table_path)
+    """Newest row per key of a streamed table.
+
+    The result is written as a snapshot beside the table.  The next call starts from the
+    newest snapshot and reads only the batches after it, so the cost of a run does not grow with the
+    number of runs before it.
+    """
+    log, snapshots = spark.read.parquet(table_path), _snapshots(spark, table_path)
+    last = log.agg(F.max("batch")).first()[0]
+    if snapshots is not None:
+        upto = snapshots.agg(F.max("batch")).first()[0]
+        if upto == last:
+            return snapshots.where(F.col("batch") == last).drop("batch")
+        log = log.where(F.col("batch") > upto).unionByName(snapshots.where(F.col("batch") == upto))
     cols = [c for c in log.columns if c != "batch"]
     latest = log.groupBy(*key).agg(F.max_by(F.struct(*cols), F.col("batch")).alias("r"))
-    return latest.select(*[F.col(f"r.{c}").alias(c) for c in cols])
+    rows = latest.select(*[F.col(f"r.{c}").alias(c) for c in cols])
+    rows.write.mode("overwrite").parquet(f"{table_path}_snapshots/batch={last}")
+    return spark.read.schema(rows.schema).parquet(f"{table_path}_snapshots/batch={last}")
 
 
 def run_to_end(query) -> None:
@@ -85,8 +105,7 @@ def latest_totals_stream(series: DataFrame, irradiance_files: DataFrame) -> Data
     usable = F.broadcast(usable_years(irradiance_files).select("year"))
     rows = series.join(usable, "year", "left_semi").select(
         "site_id", "year", "delivered_at", series_total(F.col("ghi")).alias("total"))
-    return rows.groupBy("site_id", "year").agg(
-        F.max_by(F.struct("delivered_at", "total"), F.col("delivered_at")).alias("l"))
+    return rows.groupBy("site_id", "year").agg(F.max_by("total", "delivered_at").alias("total"))
 
 
 def stream_series_totals(spark: SparkSession, series: DataFrame, grid_sites: DataFrame,
@@ -99,7 +118,7 @@ def stream_series_totals(spark: SparkSession, series: DataFrame, grid_sites: Dat
     def prepare(batch: DataFrame) -> DataFrame:
         b = batch.join(F.broadcast(scale), "year").join(sites, "site_id")
         return b.select("site_id", "latitude", "longitude",
-                        (F.col("l.total").cast("double") / F.col("scale_factor")).alias("ghi"),
+                        (F.col("total").cast("double") / F.col("scale_factor")).alias("ghi"),
                         F.col("year").cast("int").alias("year"))
 
     table = f"{out_dir}/series_totals"
@@ -107,68 +126,14 @@ def stream_series_totals(spark: SparkSession, series: DataFrame, grid_sites: Dat
     return current_rows(spark, table, ["site_id", "year"])
 
 
-_CHANGE_SCHEMA = "geohash string, year int, d_sum double, d_valued long, d_rows long"
-
-
-def _retract_and_insert(key, pdfs, state):
-    """Per (site_id, year): emit the change a newer delivery makes to its cell.
-
-    State holds the delivery time and scaled total counted so far.  A newer
-    delivery emits minus the old contribution and plus the new one; an older or
-    repeated delivery emits nothing.
-    """
-    prev = state.get if state.exists else None
-    if prev is not None:
-        prev = (pd.Timestamp(prev[0]), prev[1], prev[2])
-    best = prev
-    for pdf in pdfs:
-        i = pdf["delivered_at"].idxmax()
-        row = pdf.loc[i]
-        cand = (pd.Timestamp(row["delivered_at"]), row["ghi"], row["geohash"])
-        if best is None or cand[0] > best[0]:
-            best = cand
-    if best is None or (prev is not None and best[0] <= prev[0]):
-        return
-    out = []
-    year = int(key[1])
-    if prev is not None:
-        old = prev[1]
-        out.append((prev[2], year, -(old if pd.notna(old) else 0.0), -int(pd.notna(old)), -1))
-    new = best[1]
-    out.append((best[2], year, new if pd.notna(new) else 0.0, int(pd.notna(new)), 1))
-    state.update((best[0].to_pydatetime(), None if pd.isna(new) else float(new), best[2]))
-    yield pd.DataFrame(out, columns=["geohash", "year", "d_sum", "d_valued", "d_rows"])
-
-
 def stream_cell_irradiance(spark: SparkSession, series: DataFrame, grid_sites: DataFrame,
                            irradiance_files: DataFrame, out_dir: str, precision: int = 4) -> DataFrame:
     """Maintain the mean annual irradiance per (geohash, year) as deliveries arrive.
 
-    A custom stateful operator per (site, year) turns each newer delivery into a
-    retraction of the old total and an insertion of the new one; a streaming sum of
-    those changes per cell keeps the mean exact, so a correction replaces, never
-    adds to, the earlier delivery.
+    The stream keeps one total per site and year, in which a correction replaces the earlier
+    delivery; the cells' means are taken from that table.
     """
-    usable = usable_years(irradiance_files).select("year", "scale_factor")
-    sites = grid_sites.select("site_id", geohash("latitude", "longitude", precision).alias("geohash"))
-    rows = series.join(F.broadcast(usable), "year").join(sites, "site_id").select(
-        "site_id", "year", "delivered_at", "geohash",
-        (series_total(F.col("ghi")).cast("double") / F.col("scale_factor")).alias("ghi"))
-    changes = rows.groupBy("site_id", "year").applyInPandasWithState(
-        _retract_and_insert, _CHANGE_SCHEMA, "delivered_at timestamp, ghi double, geohash string",
-        "append", GroupStateTimeout.NoTimeout)
-    agg = changes.groupBy("geohash", "year").agg(
-        F.sum("d_sum").alias("s"), F.sum("d_valued").alias("v"), F.sum("d_rows").alias("n"))
-
-    def prepare(batch: DataFrame) -> DataFrame:
-        return batch.select("geohash", F.col("year").cast("int").alias("year"),
-                            F.when(F.col("v") > 0, F.col("s") / F.col("v")).alias("avg_ghi"),
-                            F.col("n").cast("long").alias("n_sites"))
-
-    table = f"{out_dir}/cell_irradiance"
-    run_to_end(_start(agg, table, f"{out_dir}/checkpoint", prepare))
-    cur = current_rows(spark, table, ["geohash", "year"])
-    return cur.where(F.col("n_sites") > 0)
+    return cell_irradiance_by_year(stream_series_totals(spark, series, grid_sites, irradiance_files, out_dir), precision)
 
 
 def stream_delivery_counts(spark: SparkSession, series: DataFrame, out_dir: str) -> DataFrame:
@@ -177,7 +142,7 @@ def stream_delivery_counts(spark: SparkSession, series: DataFrame, out_dir: str)
     The stream keeps one count per (day, site, year); the day's distinct site-years
     and totals are then summed from the current table.
     """
-    late = F.col("delivered_at") >= F.make_timestamp(F.col("year") + 2, F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    late = F.col("delivered_at") >= F.make_timestamp(F.col("year") + 2, F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
     agg = series.groupBy(F.window("delivered_at", "1 day").alias("w"), "site_id", "year").agg(
         F.count("*").alias("n"), F.count(F.when(late, 1)).alias("n_late"))
 
@@ -253,18 +218,10 @@ def stream_zip_potential(spark: SparkSession, planes: DataFrame, zip_gazetteer:
     gazetteer and cell means, and upserted; a group's row always reflects every
     plane seen so far.
     """
-    from ..operators.cells import cell_irradiance_by_year
-    means = cell_irradiance_by_year(radiation, precision).where(F.col("geohash").isNotNull()) \
-        .select("geohash", "year", "avg_ghi")
+    means = stored(potential.cell_means(radiation, precision), "cell-means")
 
     def prepare(batch: DataFrame) -> DataFrame:
-        located = locate_zips(batch.drop("n_planes"), zip_gazetteer, precision)
-        m = located.join(means, ["geohash", "year"], "left")
-        dev = F.col("tot_flatarea_m2") + F.col("tot_slopearea_m2")
-        return m.select("geohash", F.col("year").cast("int").alias("year"), "zip", "city", "state",
-                        F.lit(potential.COUNTRY).alias("country"), "tot_footprint_m2", "tot_flatarea_m2",
-                        "tot_slopearea_m2", dev.alias("tot_developable_area"),
-                        potential.solar_power(dev, F.col("avg_ghi")).alias("solar_power"), "avg_ghi")
+        return potential.market_of_means(batch.drop("n_planes"), zip_gazetteer, means, precision)
 
     table = f"{out_dir}/zip_potential"
     run_to_end(_start(_zip_totals_stream(planes), table, f"{out_dir}/checkpoint", prepare))
