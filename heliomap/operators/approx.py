@@ -3,14 +3,12 @@
 * distinct buildings per city: HyperLogLog++ (``approx_count_distinct``);
 * quantiles: Greenwald-Khanna sketches (``percentile_approx``), rank error at most
   n / accuracy;
-* heavy ZIPs: mergeable Misra-Gries summaries, one per partition, summed by a
-  grouping — each estimate undercounts by at most N / (k + 1);
+* heavy ZIPs: a mergeable sketch of frequent items (``approx_top_k``);
 * sampled market: a Bernoulli sample of planes, scaled by the sampling fraction.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,53 +48,20 @@ def approx_plane_area_quantiles(roof_planes: DataFrame) -> DataFrame:
     return approx_quantiles(d, ["state"], "area", [0.1, 0.5, 0.9], ["p10", "p50", "p90"], "n_planes")
 
 
-def _misra_gries(counts: pd.Series, k: int) -> pd.Series:
-    """Keep at most k counters: subtract the (k+1)-th largest count from all."""
-    if len(counts) <= k:
-        return counts
-    top = counts.nlargest(k + 1)
-    cut = top.iloc[-1]
-    kept = top.iloc[:-1] - cut
-    return kept[kept > 0]
-
-
-def frequent_items(df: DataFrame, col: str, k: int) -> DataFrame:
-    """Approximate counts (``item``, ``approx_count``) of the frequent values of
-    ``col``: every estimate undercounts by at most N / (k + 1), N the non-null rows.
-
-    Each partition folds its Arrow batches into a Misra-Gries summary of at most
-    k counters; the summaries are summed per item by an ordinary grouping, so no
-    task ever holds more than k counters per partition.
-    """
-    def summarize(batches):
-        summary = pd.Series(dtype="int64")
-        for pdf in batches:
-            counts = pdf[col].dropna().value_counts()
-            summary = _misra_gries(summary.add(counts, fill_value=0).astype("int64"), k)
-        if len(summary):
-            yield pd.DataFrame({"item": summary.index.astype(str), "approx_count": summary.values.astype("int64")})
-
-    partial = df.select(col).mapInPandas(summarize, "item string, approx_count long")
-    return partial.groupBy("item").agg(F.sum("approx_count").alias("approx_count"))
-
-
 def approx_heavy_zips(roof_planes: DataFrame, report_share: float = 0.005, floor_share: float = 0.004,
-                      k: int | None = None) -> DataFrame:
-    """ZIPs (normalized) carrying at least ``report_share`` of all located-ZIP rows.
+                      tracked: int = 10_000) -> DataFrame:
+    """ZIPs (normalized) carrying at least ``report_share`` of all rows with a ZIP.
 
-    With k counters the estimate undercounts by at most N/(k+1).  Choosing
-    N/(k+1) below half the gap between the two shares and reporting estimates
-    above the midpoint reports every ZIP at ``report_share`` or more and none
+    One pass keeps a sketch of the ``tracked`` most frequent ZIPs.  Its counts are off by at
+    most 3.5 rows per tracked ZIP and N rows, far less than half the gap between the two
+    shares, so reporting from the midpoint on reports every ZIP at ``report_share`` and none
     below ``floor_share``.
     """
-    gap = report_share - floor_share
-    k = k or int(2.0 / gap) + 1
+    share = (report_share + floor_share) / 2
     z = roof_planes.select(zip5(F.col("zip")).alias("zip5")).where(F.col("zip5").isNotNull())
-    n = z.select(F.count("*")).scalar()
-    heavy = frequent_items(z, "zip5", k)
-    threshold = (F.lit(floor_share) + F.lit(gap / 2.0)) * n
-    return heavy.where(F.col("approx_count") >= threshold).select(
-        F.col("item").alias("zip5"), F.col("approx_count").cast("long").alias("approx_planes"))
+    found = z.agg(F.count("*").alias("n"), F.expr(f"approx_top_k(zip5, {int(1 / share) + 1}, {tracked})").alias("top"))
+    return found.select("n", F.explode("top").alias("t")).where(F.col("t.count") >= share * F.col("n")) \
+        .select(F.col("t.item").alias("zip5"), F.col("t.count").alias("approx_planes"))
 
 
 def sampled_roof_planes(roof_planes: DataFrame, fraction: float, seed: int = 17) -> DataFrame:

@@ -8,7 +8,7 @@ models, streams) have no entry and are checked against brute-force versions.
 
 from __future__ import annotations
 
-from .operators import cells, potential, quality, radiation, reports, rooftops
+from .operators import cells, daily_series, potential, quality, radiation, reports, rooftops, surveys
 
 ORACLE_SQL: dict[str, str] = {
     "ingest_radiation": radiation.INGEST_RADIATION_SQL,
@@ -43,5 +43,7 @@ ORACLE_SQL: dict[str, str] = {
     "city_share_of_state": reports.CITY_SHARE_OF_STATE_SQL,
     "market_by_year_national": reports.MARKET_BY_YEAR_NATIONAL_SQL,
     "cumulative_market_by_state": reports.CUMULATIVE_MARKET_BY_STATE_SQL,
+    "current_market": surveys.CURRENT_MARKET_SQL,
+    "typical_solar_year": daily_series.TYPICAL_SOLAR_YEAR_SQL,
     "zip_match_coverage": reports.ZIP_MATCH_COVERAGE_SQL,
 }

@@ -482,3 +482,37 @@ def run_irradiance_smoothing(spark, base_dir, precision=4):
 def run_building_adjacency_groups(spark, base_dir):
     from ..operators import adjacency
     return adjacency.building_adjacency_groups(_t(spark, base_dir, "roof_planes"))
+
+
+# --- surveys, typical years and tilt -----------------------------------------------
+
+def run_current_market(spark, base_dir, precision=4):
+    from ..operators import surveys
+    return surveys.current_market(_t(spark, base_dir, "roof_planes"), _t(spark, base_dir, "zip_gazetteer"),
+                                  annual_radiation(spark, base_dir), precision)
+
+
+def run_roof_survey_changes(spark, base_dir):
+    from ..operators import surveys
+    return surveys.roof_survey_changes(read_outlines(spark, base_dir))
+
+
+def run_typical_solar_year(spark, base_dir):
+    from ..operators import daily_series
+    return daily_series.typical_solar_year(_t(spark, base_dir, "ghi_series"), _t(spark, base_dir, "grid_sites"),
+                                           _t(spark, base_dir, "irradiance_files"))
+
+
+def run_repair_irradiance_series(spark, base_dir, radius_miles=25.0):
+    """Write the repaired daily series and return their annual totals."""
+    from ..functions.frames import stored
+    from ..operators import daily_series
+    repaired = daily_series.repaired_series(_t(spark, base_dir, "ghi_series"), _t(spark, base_dir, "grid_sites"),
+                                            _t(spark, base_dir, "irradiance_files"), radius_miles)
+    return daily_series.repaired_totals(stored(repaired, "repaired_series"))
+
+
+def run_tilted_roof_potential(spark, base_dir, precision=4):
+    from ..operators import tilt
+    return tilt.tilted_roof_potential(_t(spark, base_dir, "roof_planes"), _t(spark, base_dir, "zip_gazetteer"),
+                                      potential.cell_means(annual_radiation(spark, base_dir), precision), precision)

@@ -101,14 +101,6 @@ def test_heavy_zips_bounds(spark, sf001):
         assert abs(a - exact[zz]) <= 0.001 * n
 
 
-def test_frequent_items_bound_with_small_k(spark):
-    # Made-up values: one hot key holding a third of the rows.
-    df = spark.range(0, 30000).select(F.when(F.col("id") % 3 == 0, F.lit("hot"))
-                                      .otherwise((F.col("id") % 997).cast("string")).alias("v")).repartition(8)
-    got = {r.item: r.approx_count for r in approx.frequent_items(df, "v", 50).collect()}
-    assert abs(got["hot"] - 10000) <= 30000 / 51
-
-
 def test_quantiles_within_rank_tolerance(spark, sf001):
     got = q.run_approx_plane_area_quantiles(spark, sf001).collect()
     planes = spark.read.parquet(os.path.join(sf001, "roof_planes.parquet"))

@@ -41,6 +41,8 @@ QUERIES = {
     "city_share_of_state": q.run_city_share_of_state,
     "market_by_year_national": q.run_market_by_year_national,
     "cumulative_market_by_state": q.run_cumulative_market_by_state,
+    "current_market": q.run_current_market,
+    "typical_solar_year": q.run_typical_solar_year,
     "zip_match_coverage": q.run_zip_match_coverage,
 }
 
