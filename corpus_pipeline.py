@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliomap.llm import mixing, packing, queries, simhash, surrogates, toxicity
-from heliomap.llm.tables import read_table, stored
+from heliomap.functions.frames import stored
+from heliomap.llm.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

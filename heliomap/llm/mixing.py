@@ -17,7 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .tables import small_side, stored, word_count
+from ..functions.frames import small_side, stored
+from .tables import word_count
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MAX_COPIES = 3

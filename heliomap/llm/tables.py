@@ -1,4 +1,4 @@
-"""Helpers shared by the text operators: words, stored intermediate tables, small join sides."""
+"""Helpers shared by the text operators: words and tables."""
 
 from __future__ import annotations
 
@@ -7,14 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import new_run_dir
-
 # A word is a run of characters other than the six ASCII white space characters.
 WORD = r"[^\x20\x09-\x0D]+"
 
-# A stored table of at most this many narrow rows (some MB) is sent to every executor.
-BROADCAST_ROWS = 100_000
-
 
 def word_count(text: Column) -> Column:
     """Number of words in a text, 0 for null."""
@@ -43,19 +38,3 @@ def window_hashes(words: Column, width: int) -> Column:
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     """One table of the input folder."""
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` below the cluster's shared folder and read it back.
-
-    Later steps start from the written rows: a lost executor repeats only its own
-    tasks, and rows computed once are not computed again by each use.
-    """
-    path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def small_side(table: DataFrame) -> DataFrame:
-    """Mark a stored table for broadcast if its row count allows; otherwise Spark joins by shuffling."""
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
