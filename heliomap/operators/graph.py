@@ -6,11 +6,11 @@ vertex to the smallest vertex it knows, the small step does so with the smaller
 neighbours.  Both keep the components as they are, and together they shorten even
 long chains by a large factor a round, so the number of rounds grows with the
 logarithm of the graph, not with its diameter.  There is no limit on rounds: the loop
-ends when a round leaves the edges unchanged.
+ends when only stars are left.
 
-The driver only sees a count and a checksum of the edges per round.  The edges are
-checkpointed to the shared checkpoint folder after each round, which cuts the lineage
-and lets a lost executor repeat one round only.
+The driver only learns whether a round is the last.  Each round's edges are written to
+the shared checkpoint folder, which cuts the lineage, lets a lost executor repeat one round
+only, and tells Spark their size, so the joins of the last, small rounds need no shuffle.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import ensure_checkpoint_dir
+from ..functions.frames import stored
 
 
 def _large_step(edges: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def _large_step(edges: DataFrame) -> DataFrame:
     both = edges.union(edges.select(F.col("lo").alias("hi"), F.col("hi").alias("lo"))).toDF("node", "near")
     least = both.groupBy("node").agg(F.min("near").alias("m")).select("node", F.least("node", "m").alias("m"))
     return both.where(F.col("near") > F.col("node")).join(least, "node") \
-        .select(F.col("near").alias("hi"), F.col("m").alias("lo")).distinct()
+        .select(F.col("near").alias("hi"), F.col("m").alias("lo"))
 
 
 def _small_step(edges: DataFrame) -> DataFrame:
@@ -36,6 +36,14 @@ def _small_step(edges: DataFrame) -> DataFrame:
     return moved.union(least.select("hi", F.col("m").alias("lo"))).distinct()
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every vertex has at most one smaller neighbour, which has none itself."""
+    ends = edges.select(F.col("hi").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")) \
+        .union(edges.select("lo", F.lit(0), F.lit(1)))
+    degrees = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return degrees.where((F.col("up") > 1) | ((F.col("up") == 1) & (F.col("down") == 1))).isEmpty()
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every vertex with the smallest vertex of its component.
 
@@ -43,16 +51,10 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     direction is enough; loops and repeats do no harm).  Returns (id, component) with
     one row per distinct vertex; a vertex without edges is its own component.
     """
-    ensure_checkpoint_dir(vertices.sparkSession)
-    state = edges.where(F.col("src") != F.col("dst")).select(
-        F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo")).distinct().checkpoint()
-    seen = None
-    while True:
-        mark = state.agg(F.count("*"), F.bit_xor(F.xxhash64("hi", "lo"))).first()
-        if mark[0] == 0 or mark == seen:
-            break
-        seen = mark
-        state = _small_step(_large_step(state)).checkpoint()
+    state = stored(edges.where(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo")).distinct(), "component-edges")
+    while not _are_stars(state):
+        state = stored(_small_step(_large_step(state)), "component-edges")
     roots = state.select(F.col("hi").alias("id"), F.col("lo").alias("root"))
     return vertices.select("id").distinct().join(roots, "id", "left") \
         .select("id", F.coalesce("root", "id").alias("component"))
