@@ -1,6 +1,7 @@
 """Batch jobs that read the input tables, write datasets and can be rerun safely.
 
 * ``ingest_radiation_job``: series → annual site totals, written by year;
+* ``ingest_matrix_job``: yearly irradiance matrices → the same dataset, with any site fields;
 * ``multi_year_market_job``: add each year of a range, then size the ZIP market over all
   years added so far, logging every finished year so a restarted run resumes there;
 * ``daily_market_refresh_job``: the scheduled entry point over the configured
@@ -19,7 +20,7 @@ from pyspark.sql.utils import AnalysisException
 from ..functions.frames import stored
 from ..operators import potential, radiation
 from ..operators.rooftops import project_rooftops, rooftop_totals_by_zip
-from ..sources import sinks
+from ..sources import matrix, sinks
 from ..sources.tables import read_table, scan_years
 
 DEFAULT_REFRESH_YEARS = tuple(range(2005, 2015))
@@ -70,6 +71,20 @@ def ingest_radiation_job(spark: SparkSession, base_dir: str, output_path: str, y
     return report
 
 
+def ingest_matrix_job(spark: SparkSession, matrix_path: str, output_path: str, years, fields=("latitude", "longitude"),
+                      mode: str = "errorifexists") -> DataFrame:
+    """Reduce the matrix in ``<matrix_path>/<year>`` of every year to annual site totals.
+
+    The totals are written as Parquet by year, with the site ``fields`` named, and the
+    dataset is returned.  Years are taken in order; one whose site records do not match its
+    matrix stops the run before it is written.  A year that exists already fails unless
+    ``mode`` is 'replace'.
+    """
+    for year in sorted(set(map(int, years))):
+        sinks.write_annual_parquet(matrix.scan_matrix(spark, f"{matrix_path}/{year}", year, fields), output_path, mode, years=[year])
+    return spark.read.parquet(output_path).select(*fields, "ghi", F.col("year").cast("int").alias("year"))
+
+
 def update_current_series(spark: SparkSession, deliveries: DataFrame, table_path: str) -> DataFrame:
     """Upsert deliveries into the current-series table at ``table_path``, which is made if absent.
 

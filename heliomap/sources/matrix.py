@@ -1,100 +1,54 @@
-"""Parallel reader for a yearly time x site irradiance matrix.
+"""Reader of a yearly time x site irradiance matrix, from any storage that Spark reads.
 
-A year's matrix holds ``ghi[n_steps, n_sites]`` (scaled integers), one record per
-site (``meta``) and a ``scale_factor``.  ``scan_matrix_blocks`` splits the sites into
-blocks, and each Spark task opens the matrix itself, reads only its block's
-columns and sums them over time before anything leaves the task, so the full
-matrix is never exploded into rows or moved through the driver.
+A year's folder holds
 
-Two layouts are read behind one interface:
+* ``attributes.json``: one object with ``n_sites`` (the matrix width) and ``scale_factor``;
+* ``sites/``: Parquet records of the sites, with their column in the matrix as ``position``;
+* ``ghi/``: the matrix cut into blocks of neighbouring sites.  A block is an ``.npy`` file of
+  all time steps x its sites, named for its first site's position (``3000.npy``).
 
-* a folder with ``ghi.npy``, ``meta.npy`` (a structured array) and ``attrs.json``
-  (``{"scale_factor": …}``), memory-mapped by each task;
-* an HDF5 file with datasets ``ghi`` (attribute ``psm_scale_factor``) and ``meta``,
-  read with ``h5py`` when it is installed.
+Each task reads whole blocks and sums them over time, so only one total per site leaves
+it.  A block must fit a task's memory: 1,000 sites of half-hourly readings take 35 MB.
 """
 
 from __future__ import annotations
 
-import json
-import math
-import os
+import io
+from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-DEFAULT_BLOCK_SITES = 1000
 
+def _block_totals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Sum every site's column of each block over all time steps."""
+    for batch in batches:
+        for first, content in zip(batch["first"], batch["content"]):
+            totals = np.load(io.BytesIO(content), allow_pickle=False).sum(axis=0, dtype=np.int64)
+            yield pd.DataFrame({"position": first + np.arange(len(totals)), "total": totals})
 
-def _open(path: str):
-    """(ghi matrix, meta records, scale factor) of a matrix folder or HDF5 file."""
-    if os.path.isdir(path):
-        ghi = np.load(os.path.join(path, "ghi.npy"), mmap_mode="r")
-        meta = np.load(os.path.join(path, "meta.npy"), mmap_mode="r", allow_pickle=False)
-        with open(os.path.join(path, "attrs.json")) as fh:
-            scale = float(json.load(fh)["scale_factor"])
-        return ghi, meta, scale
-    import h5py  # only needed for HDF5 input
-    f = h5py.File(path, "r")
-    return f["ghi"], f["meta"], float(f["ghi"].attrs["psm_scale_factor"])
 
+def scan_matrix(spark: SparkSession, path: str, year: int, fields: Iterable[str]) -> DataFrame:
+    """Annual total per site of one year's matrix: (*fields, ghi, year).
 
-def matrix_shape(path: str) -> tuple[int, int, float]:
-    """(number of steps, number of sites, scale factor), after checking that the
-    site records match the matrix width and the scale factor is positive."""
-    ghi, meta, scale = _open(path)
-    n_steps, n_sites = ghi.shape
-    if len(meta) != n_sites:
-        raise ValueError(f"{path}: {len(meta)} site records for a matrix of {n_sites} sites")
-    if not scale > 0:
-        raise ValueError(f"{path}: scale factor {scale} is not positive")
-    return n_steps, n_sites, scale
-
-
-def scan_matrix_blocks(spark: SparkSession, path: str, year: int, fields=("latitude", "longitude"),
-                       block_sites: int = DEFAULT_BLOCK_SITES) -> DataFrame:
-    """Annual total per site of one year's matrix: (site_id, *fields, ghi, year).
-
-    ``site_id`` is the site's column in the matrix.  ghi = column sum / scale
-    factor.  The answer does not depend on ``block_sites``.
+    ``fields`` names the site records' fields to keep, of any type; they are copied
+    unchanged.  ghi is the site's sum over time, divided by the scale factor.  Raises
+    ValueError, before any block is read, if the number of records differs from the
+    matrix width or the scale factor is not positive.  A site whose block is missing
+    fails the query when it runs.
     """
-    n_steps, n_sites, scale = matrix_shape(path)
-    n_blocks = max(1, math.ceil(n_sites / int(block_sites)))
-    fields = tuple(fields)
-    schema = "site_id long, " + ", ".join(f"{f} double" for f in fields) + ", ghi double, year int"
-
-    def read(batches):
-        ghi, meta, _ = _open(path)
-        for batch in batches:
-            for block in batch.column("id").to_pylist():
-                a = block * block_sites
-                b = min(a + block_sites, n_sites)
-                if a >= b:
-                    continue
-                totals = np.asarray(ghi[:, a:b], dtype=np.int64).sum(axis=0) / scale
-                cols = {"site_id": pa.array(np.arange(a, b, dtype=np.int64))}
-                for f in fields:
-                    cols[f] = pa.array(np.asarray(meta[f][a:b], dtype=np.float64))
-                cols["ghi"] = pa.array(totals.astype(np.float64))
-                cols["year"] = pa.array(np.full(b - a, int(year), dtype=np.int32))
-                yield pa.RecordBatch.from_pydict(cols)
-
-    blocks = spark.range(0, n_blocks, 1, numPartitions=min(n_blocks, spark.sparkContext.defaultParallelism))
-    return blocks.mapInArrow(read, schema)
-
-
-def select_site_fields(df: DataFrame, fields) -> DataFrame:
-    """Keep ``site_id`` and the named site fields."""
-    return df.select("site_id", *fields)
-
-
-def check_site_alignment(series_sites: DataFrame, site_records: DataFrame) -> DataFrame:
-    """Distinct site ids matched on both sides and found on one side only."""
-    s = series_sites.select("site_id").distinct().withColumn("__s", F.lit(1))
-    r = site_records.select("site_id").distinct().withColumn("__r", F.lit(1))
-    return s.join(r, "site_id", "full_outer").agg(
-        F.count(F.when(F.col("__s").isNotNull() & F.col("__r").isNotNull(), 1)).alias("matched"),
-        F.count(F.when(F.col("__r").isNull(), 1)).alias("series_only"),
-        F.count(F.when(F.col("__s").isNull(), 1)).alias("sites_only"))
+    attributes = spark.read.schema("n_sites long, scale_factor double").json(f"{path}/attributes.json").first()
+    records = spark.read.parquet(f"{path}/sites")
+    n_records = records.count()
+    if attributes is None or n_records != attributes.n_sites:
+        raise ValueError(f"{path}: {n_records} site records for a matrix of {attributes and attributes.n_sites} sites")
+    if not (attributes.scale_factor or 0) > 0:
+        raise ValueError(f"{path}: scale factor {attributes.scale_factor} is not positive")
+    blocks = spark.read.format("binaryFile").option("pathGlobFilter", "*.npy").load(f"{path}/ghi")
+    first = F.regexp_extract("path", r"(\d+)\.npy$", 1).cast("long").alias("first")
+    totals = blocks.select(first, "content").mapInPandas(_block_totals, "position long, total long")
+    total = F.coalesce("total", F.raise_error(F.concat(F.lit(f"{path}: no block for site "), F.col("position").cast("string"))).cast("long"))
+    return records.join(totals, "position", "left").select(
+        *fields, (total / F.lit(attributes.scale_factor)).alias("ghi"), F.lit(int(year)).alias("year"))
