@@ -253,7 +253,7 @@ def _labelled_trees(pages: Iterable[str]) -> Iterator[tuple[list[int], list[list
         yield [n.parent for n in tree.nodes], *node_features(tree), labels
 
 
-def fit(pages: Iterable[str], rounds: int = 60, rate: float = 0.3, decay: float = 1e-3) -> MainTextModel:
+def fit(pages: Iterable[str], rounds: int = 60, rate: float = 1.0, decay: float = 1e-3) -> MainTextModel:
     """Learn from labelled pages by gradient ascent: observed less expected feature counts.
 
     The made-up layouts always take part, so layouts that the pages lack are known too.
