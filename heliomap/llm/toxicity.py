@@ -54,12 +54,12 @@ class ToxicityModel:
     def segments(self, text: str | None) -> tuple[list[tuple[int, int, float]], int]:
         """Best disjoint segments as (first word, end word, score), and the word count.
 
-        A word scores by its strongest token, where the text first uses it.
+        Every occurrence of a word scores by the word's strongest token.
         """
         words = TOKEN.findall((text or "").lower())
-        first = dict(zip(reversed(words), range(len(words) - 1, -1, -1)))
-        hits = [(i, s) for w, i in first.items() if (s := max(map(self.scores.get, tokens_of(w), ZEROS))) > 0]
-        return _maximal_segments(sorted(hits), self.toll), len(words)
+        scores = {w: s for w in set(words) if (s := max(map(self.scores.get, tokens_of(w), ZEROS))) > 0}
+        hits = [(i, scores[w]) for i, w in enumerate(words) if w in scores] if scores else []
+        return _maximal_segments(hits, self.toll), len(words)
 
     def surprise(self, text: str | None) -> float:
         """Evidence of toxicity: summed log improbability of the document's significant segments."""

@@ -28,6 +28,14 @@ def test_toxic_passages_are_found_in_new_texts():
     assert toxicity.fit([]).probability("any text") < 0.5 and toxicity.fit([("a b", 1)]).probability("a b") < 0.5
 
 
+def test_every_occurrence_of_a_word_scores():
+    """A later passage that reuses a made-up slur is found too, and repeated weak words add up."""
+    model = toxicity.ToxicityModel({"blarg": 2.0}, toll=0.05, rate=1.0, log_k=0.0, cut=5.0)
+    found, count = model.segments("blarg " + "plain " * 100 + "blarg and blarg")
+    assert count == 104 and [(a, b, round(s, 6)) for a, b, s in found] == [(0, 1, 2.0), (101, 104, 3.95)]
+    assert model.probability("blarg") < 0.5 < model.probability("blarg " * 9)
+
+
 def test_segments_equal_a_search_over_all_intervals():
     """The best interval must be among the segments, and the segments must not overlap."""
     rng = random.Random(4)
