@@ -8,11 +8,14 @@ odds grow with a document's length, so longer documents are likelier to be taken
 
 Running totals over a source of any size need no sort in one task: ranks fall into bins
 of about a thousand documents, the totals run over the bins, and only the bin in which
-the target falls is decided document by document.
+the target falls is decided document by document.  Words that this bin leaves open go on to the
+later bins in the same way, until the target is met or no remaining document fits.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -68,11 +71,56 @@ def _rank(size: Column, mean_size: Column, seed: int) -> Column:
 def _fill(rows: pd.DataFrame) -> pd.DataFrame:
     """Take documents in rank order, each one that still fits into the words left."""
     rows = rows.sort_values(["rank", "_mix_id", "_mix_size"], na_position="last")
-    left, taken = float(rows["gap"].iloc[0]), []
-    for words in rows["_mix_size"] * rows["repeats"]:
-        taken.append(0 < words <= left + 0.5)
+    rows["words"] = rows["_mix_size"] * rows["repeats"]
+    left, taken = int(rows["gap"].iloc[0]), []
+    for words in rows["words"]:
+        taken.append(words <= left)
         left -= words if taken[-1] else 0
-    return rows.loc[taken, ["_mix_id", "_mix_source", "_mix_size"]]
+    return rows.loc[taken, ["_mix_id", "_mix_source", "_mix_size", "words"]]
+
+
+def _drawn(rows: DataFrame, room: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Take documents in rank order, each one that still fits into its source's words left.
+
+    ``rows`` has _mix_id, _mix_source, _mix_size, rank and bin; ``room`` has s, start (0) and
+    room, the words to fill.  Documents longer than the room never fit.  The others are taken
+    bin by bin up to the bin that holds more than the room, which is filled document by
+    document.  What it leaves is the room for the bins after it.
+
+    Returns spans (s, start, room, stop): documents of up to room words in the bins from start
+    to before stop, or to the last if stop is null, are taken.  And the single documents taken
+    besides: c_id, c_source, c_size.
+    """
+    kinds = {f.name: f.dataType.simpleString() for f in rows.schema}
+    single = ", ".join(f"{c} {kinds[c]}" for c in ("_mix_id", "_mix_source", "_mix_size")) + ", words long"
+    columns = rows.columns
+    spans, chosen = [], []
+    while True:
+        fitting = rows.join(small_side(room), F.col("_mix_source").eqNullSafe(F.col("s"))) \
+            .where((F.col("bin") >= F.col("start")) & F.col("_mix_size").between(1, F.col("room")))
+        if spans:
+            fitting = stored(fitting, "mix-rest")
+            if fitting.isEmpty():
+                break
+        bins = fitting.groupBy("s", "bin", "room").agg(F.sum("_mix_size").alias("words"))
+        upto = F.sum("words").over(Window.partitionBy("s").orderBy("bin"))
+        cut = bins.withColumn("upto", upto).where(F.col("upto") > F.col("room")).groupBy(F.col("s").alias("cut_source")).agg(
+            F.min("bin").alias("stop"), F.min_by(F.col("room") - F.col("upto") + F.col("words"), "bin").alias("gap"))
+        span = stored(room.join(cut, F.col("s").eqNullSafe(F.col("cut_source")), "left").drop("cut_source"), "mix-spans")
+        spans.append(span.drop("gap"))
+        edges = span.where(F.col("stop").isNotNull()).select(F.col("s").alias("cut_source"), "stop", "gap")
+        edge = fitting.join(small_side(edges), F.col("s").eqNullSafe(F.col("cut_source")) & (F.col("bin") == F.col("stop"))) \
+            .groupBy("_mix_source", "_mix_id", "_mix_size", "rank", "gap").agg(F.count("*").alias("repeats"))
+        taken = stored(edge.groupBy("_mix_source").applyInPandas(_fill, single), "mix-edge")
+        chosen.append(taken.drop("words"))
+        filled = taken.groupBy("_mix_source").agg(F.sum("words").alias("filled"))
+        left = F.col("gap") - F.coalesce("filled", F.lit(0))
+        room = stored(edges.join(filled, F.col("cut_source").eqNullSafe(F.col("_mix_source")), "left").where(left > 0).select(
+            F.col("cut_source").alias("s"), (F.col("stop") + 1).alias("start"), left.alias("room")), "mix-room")
+        if room.isEmpty():
+            break
+        rows = fitting.select(*columns)
+    return reduce(DataFrame.union, spans), reduce(DataFrame.union, chosen).toDF("c_id", "c_source", "c_size")
 
 
 def with_copies(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_copies: int = MAX_COPIES,
@@ -102,24 +150,18 @@ def with_copies(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_
         rows = rows.withColumn("rank", _rank(F.col("_mix_size"), F.col("mean_size"), seed))
         return rows.withColumn("bin", F.floor(F.col("rank") * F.col("bins")))
 
-    bins = ranked(slim, plan).groupBy("s", "bin", "rest").agg(F.sum("_mix_size").alias("words"))
-    upto = F.sum("words").over(Window.partitionBy("s").orderBy("bin"))
-    cut = bins.withColumn("upto", upto).where(F.col("upto") > F.col("rest")) \
-        .groupBy("s").agg(F.min_by(F.struct("bin", (F.col("rest") - F.col("upto") + F.col("words")).alias("gap")), "bin").alias("c")) \
-        .select(F.col("s").alias("cut_source"), F.col("c.bin").alias("cut_bin"), F.col("c.gap").alias("gap"))
-    plan = stored(plan.join(cut, F.col("s").eqNullSafe(F.col("cut_source")), "left").drop("cut_source"), "mix-cuts")
-
-    edge = ranked(slim, plan).where((F.col("bin") == F.col("cut_bin")) & (F.col("gap") > 0)) \
-        .groupBy("_mix_source", "_mix_id", "_mix_size", "rank", "gap").agg(F.count("*").alias("repeats"))
-    kinds = {f.name: f.dataType.simpleString() for f in slim.schema}
-    chosen = stored(edge.groupBy("_mix_source").applyInPandas(
-        _fill, ", ".join(f"{c} {kinds[c]}" for c in ("_mix_id", "_mix_source", "_mix_size"))), "mix-edge")
-    chosen = chosen.toDF("c_id", "c_source", "c_size").withColumn("chosen", F.lit(1))
+    room = stored(plan.select("s", F.lit(0).cast("long").alias("start"), F.round("rest").cast("long").alias("room"))
+                  .where(F.col("room") > 0), "mix-room")
+    spans, chosen = _drawn(ranked(slim, plan).select(*slim.columns, "rank", "bin"), room)
+    spans = spans.groupBy(F.col("s").alias("span_source")).agg(F.collect_list(F.struct("start", "stop", "room")).alias("spans"))
+    plan = stored(plan.join(spans, F.col("s").eqNullSafe(F.col("span_source")), "left").drop("span_source"), "mix-cuts")
+    chosen = stored(chosen.withColumn("chosen", F.lit(1)), "mix-chosen")
     full = ranked(sized, plan).join(small_side(chosen), F.col("_mix_id").eqNullSafe(F.col("c_id"))
                                     & F.col("_mix_source").eqNullSafe(F.col("c_source"))
                                     & (F.col("_mix_size") == F.col("c_size")), "left")
-    extra = F.when(F.col("rest") <= 0, 0).when(F.col("cut_bin").isNull() | (F.col("bin") < F.col("cut_bin")), 1) \
-        .otherwise(F.coalesce("chosen", F.lit(0)))
+    inside = F.exists("spans", lambda x: (F.col("bin") >= x["start"]) & (x["stop"].isNull() | (F.col("bin") < x["stop"]))
+                      & (F.col("_mix_size") <= x["room"]))
+    extra = F.when(inside, 1).otherwise(F.coalesce("chosen", F.lit(0)))
     return full.withColumn("_mix_copies", (F.col("whole") + extra).cast("int")) \
         .select(*columns, "_mix_size", "_mix_source_size", "_mix_target", "_mix_copies")
 
