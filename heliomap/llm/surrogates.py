@@ -8,7 +8,8 @@ value, so every mention of a value gets the same surrogate in all documents.
 
 Two values could get the same surrogate, or one that is another person's real value.  All
 distinct values are therefore checked, and those that collide get the next surrogate until
-none does.  Everything runs as Spark expressions and joins.
+none does.  Surnames and given names are checked each on their own, so that relatives keep one
+surname and stay different persons.  Everything runs as Spark expressions and joins.
 """
 
 from __future__ import annotations
@@ -49,6 +50,7 @@ PERSON = rf"(?=\p{{Lu}}|г)(?<!\p{{L}})(?:(?:{_TITLED})\.? (?:{_SURNAME} )?{_SUR
 KINDS = {"email": EMAIL, "secret": SECRET, "address": ADDRESS, "card": CARD, "account": ACCOUNT, "phone": PHONE,
          "national_id": NATIONAL_ID, "person": PERSON}
 ENTITY = "|".join(f"(?:{p})" for p in KINDS.values())
+GIVEN = "given:"  # starts the entities of given names
 
 
 def has_personal_data(text: Column) -> Column:
@@ -111,7 +113,39 @@ def _restyled(value: Column, digest: Column) -> Column:
     return F.aggregate(F.split(F.reverse(value), ""), start, step, lambda state: state["done"])
 
 
-def _new_person(value: Column, digest: Column, key: str) -> Column:
+def _given_name(value: Column) -> Column:
+    """The entity of a person's given name: its gender and script, and the name in lower case.
+    Null for other values and for persons without a given name."""
+    def named(words: Column) -> Column:
+        word, title = F.get(words, F.size(words) - 2), F.regexp_replace(F.get(words, F.lit(0)), r"\.$", "")
+        group = F.lit(None).cast("string")
+        for gender, names in reversed(GIVEN_NAMES.items()):
+            group = F.when(word.isin(names) | title.isin(TITLES[gender]), gender).otherwise(group)
+        is_title = (F.size(words) == 2) & title.isin([t for x in TITLES.values() for t in x])
+        return F.when((F.size(words) > 1) & ~is_title, F.concat(F.lit(GIVEN), group, F.lit(":"), F.lower(word)))
+
+    return F.when(value.rlike(f"^(?:{PERSON})$"), bind(F.split(value, " "), named))
+
+
+def _new_given_name(entity: Column, attempt: Column, key: str) -> Column:
+    """The surrogate of a given name's entity: another name of its gender and script.
+
+    Every further attempt joins one more name by a hyphen, so there are enough for any number
+    of given names.
+    """
+    def made(digest: Column) -> Column:
+        new = F.lit(None).cast("string")
+        for gender, names in GIVEN_NAMES.items():
+            others = F.filter(F.array(*[F.lit(n) for n in names]), lambda n: F.lower(n) != F.substring_index(entity, ":", -1))
+            picked = bind(others, lambda o: F.array_join(F.transform(
+                F.sequence(F.lit(0), attempt), lambda i: F.get(o, F.pmod(_number(digest, i), F.size(o)))), "-"))
+            new = F.when(entity.startswith(f"{GIVEN}{gender}:"), picked).otherwise(new)
+        return new
+
+    return bind(_digest(key, F.lit("given"), entity, attempt), made)
+
+
+def _new_person(value: Column, digest: Column, key: str, given_attempt: Column) -> Column:
     """Titles stay; given names change within gender and script, surnames within the script.
 
     A given name's surrogate depends on that name alone and the surname's on the surname,
@@ -121,19 +155,19 @@ def _new_person(value: Column, digest: Column, key: str) -> Column:
         made = lambda script: F.initcap(F.concat(*[_pick(SYLLABLES[script], _number(digest, i)) for i in range(5)]))
         return F.when(word.rlike(r"\p{IsCyrillic}"), made("cyrillic")).otherwise(made("latin"))
 
-    def part(word: Column, i: Column, words: Column) -> Column:
-        title = F.regexp_replace(F.get(words, F.lit(0)), r"\.$", "")
-        number = F.pmod(F.xxhash64(F.lit(key), word), F.lit(4096)).cast("int")
-        new = F.when(i == F.size(words) - 1, surname(word)).when((i == 0) & title.isin([t for x in TITLES.values() for t in x]), word)
-        for gender, names in GIVEN_NAMES.items():
-            new = new.when(word.isin(names) | title.isin(TITLES[gender]), _pick(names, number))
-        return new.otherwise(surname(word))
+    given = bind(_given_name(value), lambda entity: _new_given_name(entity, given_attempt, key))
+
+    def part(word: Column, i: Column, words: Column, given: Column) -> Column:
+        return F.when(i == F.size(words) - 1, surname(word)).when(i == F.size(words) - 2, F.coalesce(given, word)).otherwise(word)
+
+    return bind(given, lambda g: bind(F.split(value, " "), lambda words: F.array_join(
+        F.transform(words, lambda w, i: part(w, i, words, g)), " ")))
 
-    return bind(F.split(value, " "), lambda words: F.array_join(F.transform(words, lambda w, i: part(w, i, words)), " "))
 
+def surrogate(value: Column, attempt: Column, key: str, given_attempt: Column | None = None) -> Column:
+    """The surrogate of one found value at the given attempt; a person's given name has its own."""
+    given_attempt = F.lit(0) if given_attempt is None else given_attempt
 
-def surrogate(value: Column, attempt: Column, key: str) -> Column:
-    """The surrogate of one found value at the given attempt."""
     def of_kind(kind: Column) -> Column:
         def made(digest: Column) -> Column:
             # Private network addresses and reserved mail domains belong to nobody.
@@ -144,7 +178,7 @@ def surrogate(value: Column, attempt: Column, key: str) -> Column:
                 .when(kind == "account", F.left(value, F.lit(2))).when(kind == "secret", F.regexp_extract(value, f"^(?:{SECRET_NAME}|A[KS]IA)", 0)).otherwise("")
             rest = F.concat(prefix, _restyled(F.substr(value, F.length(prefix) + 1), digest))
             return F.when(kind == "email", mail).when(kind == "address", octets) \
-                .when(kind == "person", _new_person(value, digest, key)).otherwise(rest)
+                .when(kind == "person", _new_person(value, digest, key, given_attempt)).otherwise(rest)
 
         return bind(_digest(key, kind, _normal(value, kind), attempt), made)
 
@@ -161,11 +195,13 @@ def colliding_values(values: DataFrame, key: str) -> DataFrame:
 
     ``values`` has one row per distinct value: entity, and value, one of its spellings.  In each round
     the values whose surrogate equals another's, but for the first, or equals a real value
-    move on to their next attempt.
+    move on to their next attempt.  Given names have an entity alone.  Their surrogates may be
+    other people's given names, as the surname beside them is nobody's.
     """
     state = stored(values.withColumn("attempt", F.lit(0)), "surrogate-values")
     while True:
-        made = state.withColumn("made", _entity_key(surrogate(F.col("value"), F.col("attempt"), key)))
+        made = state.withColumn("made", F.when(F.col("entity").startswith(GIVEN), _new_given_name(F.col("entity"), F.col("attempt"), key))
+                                .otherwise(_entity_key(surrogate(F.col("value"), F.col("attempt"), key))))
         first = made.groupBy("made").agg(F.min("entity").alias("owner"), F.count("*").alias("n")).where(F.col("n") > 1)
         shared = made.join(first, "made").where(F.col("entity") != F.col("owner")).select("entity")
         real = made.join(values.select(F.col("entity").alias("made")), "made", "left_semi").select("entity")
@@ -187,15 +223,16 @@ def replace_personal_data(documents: DataFrame, key: str, count_column: str | No
     """
     found = F.regexp_extract_all("text", F.lit(ENTITY), 0)
     mentions = stored(documents.where(has_personal_data(F.col("text"))).select("doc_id", F.explode(found).alias("value"))
-                      .select("doc_id", "value", _entity_key(F.col("value")).alias("entity")), "surrogate-mentions")
+                      .select("doc_id", "value", F.explode(F.array_compact(F.array(
+                          _entity_key(F.col("value")), _given_name(F.col("value"))))).alias("entity")), "surrogate-mentions")
     attempts = colliding_values(mentions.groupBy("entity").agg(F.min("value").alias("value")), key)
-    of_document = stored(mentions.join(attempts, "entity").groupBy(F.col("doc_id").alias("_id")).agg(
+    of_document = stored(mentions.join(small_side(attempts), "entity").groupBy(F.col("doc_id").alias("_id")).agg(
         F.map_from_entries(F.collect_set(F.struct("entity", "attempt"))).alias("_attempts")), "surrogate-attempts")
 
     def replaced(values: Column) -> Column:
-        attempt = lambda v: F.when(F.col("_attempts").isNull(), 0).otherwise(
-            F.coalesce(F.try_element_at("_attempts", _entity_key(v)), F.lit(0)))
-        new = F.transform(values, lambda v: surrogate(v, attempt(v), key))
+        attempt = lambda v, entity: F.when(F.col("_attempts").isNull(), 0).otherwise(
+            F.coalesce(F.try_element_at("_attempts", entity(v)), F.lit(0)))
+        new = F.transform(values, lambda v: surrogate(v, attempt(v, _entity_key), key, attempt(v, _given_name)))
         pieces = F.zip_with(F.split("text", ENTITY, -1), new, lambda gap, value: F.concat(gap, F.coalesce(value, F.lit(""))))
         return F.struct(F.array_join(pieces, "").alias("text"), F.size(values).alias("n"))
 
