@@ -30,9 +30,12 @@ MAX_TRAINING_PAGES = 100
 LAYOUT_PAGES = 200
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-HIDDEN = frozenset("head script style template noscript iframe svg math object canvas audio video select textarea".split())
-INLINE = frozenset("a abbr b bdi bdo big cite code data dfn em font i ins kbd label mark q s samp small span strike strong "
-                   "sub sup time tt u var wbr".split())
+HIDDEN = frozenset("head script style template noscript iframe svg object canvas audio video select textarea".split())
+# Formulas stand within the text of a paragraph.
+MATH = frozenset("math maction annotation annotation-xml menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom "
+                 "mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split())
+INLINE = MATH | frozenset("a abbr b bdi bdo big cite code data dfn em font i ins kbd label mark q s samp small span strike strong "
+                          "sub sup time tt u var wbr".split())
 # Tags that end an open element of the same group when they start.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
           "option": {"option"}}
@@ -119,11 +122,14 @@ class PageTree:
                 self.hidden = None
             else:
                 return
+        if (tag == "svg" or tag in MATH) and attributes.endswith("/"):
+            return  # drawings and formulas are the only elements that can end in their start tag
         if tag in HIDDEN:
             self.hidden = tag
             return
-        if tag not in INLINE:
+        if tag not in INLINE or tag == "mtd":
             self.text.append((self.open[-1], None))
+        if tag not in INLINE:
             self._close_open({"p"} | CLOSES.get(tag, set()))
         if tag in VOID or tag in ("html", "body"):
             return

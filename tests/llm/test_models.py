@@ -5,6 +5,8 @@ from __future__ import annotations
 import itertools
 import random
 
+import numpy as np
+
 from heliomap.llm import layouts, main_text, quality_classifier, toxicity
 
 
@@ -90,6 +92,13 @@ def test_main_text_of_unseen_layouts(spark):
     assert len(rows) == len(odd) and rows[0]["main_text"] == rows[1]["main_text"] == ""
 
 
+def test_formulas_and_empty_drawings_hide_no_text():
+    everything = main_text.MainTextModel(np.zeros(len(main_text.FEATURES)), np.zeros((len(main_text.EDGES), 2, 2)))
+    page = ('<p>So <math><mi>a</mi><mo>=</mo><mspace/><msup><mi>b</mi><mn>2</mn></msup></math> holds.<svg class="icon"/> More <math/>text'
+            "<svg><text>drawn</text></svg>, and the end.</p><p>Last.</p>")
+    assert everything.extract(page).replace(" ,", ",") == "So a=b2 holds. More text, and the end. Last."
+
+
 def test_pipeline_stages_keep_the_columns_of_documents(spark, odd):
     import corpus_pipeline
     docs = spark.read.parquet(f"{odd}/documents.parquet")
