@@ -23,6 +23,8 @@ STOP_WORDS = ("the of and to in is that it for was with as on be at by this from
               "der die das und ist von zu den mit im ein eine nicht sich auf für dem des "
               "le la les de des et est un une du que qui dans pour au en sur pas par "
               "el los las y del se no con una su al lo como es").split()
+# Signs that may stand before or after a word.
+PUNCTUATION = ".,;:!?¡¿…\"'“”„‘’‚«»()[]{}*_-–—"
 
 
 class Rule(NamedTuple):
@@ -76,7 +78,7 @@ def _measures(text: Column) -> Column:
             F.size(words).cast("long").alias("n_words"), F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
             left_after(r"[^#*$%&|<>]+").cast("long").alias("n_symbols"), duplicates.alias("lines"),
             _repeated_words(words).cast("long").alias("n_repeat_words"), left_after(r"[^\p{Lu}]+").alias("n_capitals"),
-            F.size(F.filter(words, lambda w: w.isin(STOP_WORDS))).alias("n_stop_words"))
+            F.size(F.filter(words, lambda w: F.lower(F.btrim(w, F.lit(PUNCTUATION))).isin(STOP_WORDS))).alias("n_stop_words"))
 
     return bind(F.regexp_extract_all(text, F.lit(WORD), 0), counted)
 
