@@ -11,12 +11,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import main_text, mixing, packing, quality_classifier, quality_rules, sharding, simhash, surrogates, toxicity
+from ..functions.frames import stored, with_settled
+from ..session import new_run_dir
+from ..streaming.streams import read_stream
+from . import (alignment, filter_audit, main_text, mixing, packing, pieces, quality_classifier, quality_rules, sharding, simhash,
+               surrogates, toxicity)
 from .tables import read_table
 
 GOOD_FROM = 0.3
 TOXIC_FROM = 0.5
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+PIECES_FILE = "piece_bpe_32k.model"
 
 
 def held_out(doc_id: Column) -> Column:
@@ -43,6 +48,11 @@ def tokenizer_ranks() -> dict[bytes, int]:
     return packing.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
 
 
+def piece_model() -> bytes:
+    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return pieces.read_model(os.path.join(os.environ["TOKENIZER_DIR"], PIECES_FILE))
+
+
 def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Words that the mix takes of every document."""
     documents = read_table(spark, sf_dir, "documents").select("doc_id", "source", "text")
@@ -101,3 +111,31 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     pages = read_table(spark, sf_dir, "pages").select("page_id", "url", "html")
     extracted = main_text.with_main_text(pages, main_text.fit(main_text.marked_articles(pages)), "text")
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What five filters remove from each source, in every order."""
+    path = f"{sf_dir}/documents.parquet"
+    documents = read_stream(spark, path, spark.read.parquet(path).schema, filter_audit.FILES_PER_BATCH)
+    counters = filter_audit.count_failures(documents, read_table(spark, sf_dir, "labels"), new_run_dir(spark, "filter-audit"))
+    return filter_audit.filter_interactions(counters)
+
+
+def piece_round_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """SentencePiece ids of every document and the text they decode to, as digests."""
+    model = piece_model()
+    encoded = with_settled(read_table(spark, sf_dir, "documents").select("doc_id", "text"), "ids", pieces.encode_column(F.col("text"), model))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                          F.sha2(pieces.decode_column(F.col("ids"), model), 256).alias("decoded_sha256"))
+
+
+def token_alignments(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How two tokenizers' tokens of every document align, groups as a digest."""
+    ranks, model = tokenizer_ranks(), piece_model()
+    pairs = alignment.linkable_pairs(ranks, alignment.piece_bytes(model))
+    groups = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    aligned = stored(alignment.align_tokens(read_table(spark, sf_dir, "documents"), ranks, model, pairs).select(
+        "doc_id", "n_a", "n_b", "n_groups", F.size("links").cast("long").alias("n_links"), "n_overlaps", groups, "links"), "aligned-tokens")
+    counts = alignment.link_counts(aligned, len(pairs))
+    return alignment.with_link_strength(aligned, pairs, counts).drop("links")
