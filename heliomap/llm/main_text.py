@@ -30,7 +30,9 @@ MAX_TRAINING_PAGES = 100
 LAYOUT_PAGES = 200
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-HIDDEN = frozenset("head script style template noscript iframe svg object canvas audio video select textarea".split())
+HIDDEN = frozenset("head title script style template noscript iframe svg object canvas audio video select textarea".split())
+# Any other tag ends a head that was never closed.
+HEAD_TAGS = frozenset("base bgsound link meta noscript script style template title".split())
 # Formulas stand within the text of a paragraph.
 MATH = frozenset("math maction annotation annotation-xml menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom "
                  "mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split())
@@ -117,8 +119,7 @@ class PageTree:
 
     def _start_tag(self, tag: str, attributes: str) -> None:
         if self.hidden:
-            # A body also ends a head that was never closed.
-            if self.hidden == "head" and tag == "body":
+            if self.hidden == "head" and tag not in HEAD_TAGS:
                 self.hidden = None
             else:
                 return
@@ -288,11 +289,13 @@ def fit(pages: Iterable[str], rounds: int = 60, rate: float = 1.0, decay: float
 def marked_articles(pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> list[str]:
     """Labelled pages taken from pages that mark their one article themselves.
 
-    At most ``max_pages``, the same ones on every run.  The article becomes a plain division
+    At most ``max_pages``, the same ones on every run, chosen by hash before any page is
+    fetched.  The article becomes a plain division
     in every fourth page, so that the model does not rely on that tag alone.
     """
     single = pages.where(F.regexp_count("html", F.lit("(?i)<article[ >]")) == 1).select("html", F.xxhash64("html").alias("h"))
-    chosen = [r[0] for r in single.orderBy("h").limit(max_pages).select("html").collect()]
+    hashes = [r[0] for r in single.select("h").distinct().orderBy("h").limit(max_pages).collect()]
+    chosen = [r[0] for r in single.where(F.col("h").isin(hashes)).dropDuplicates(["h"]).orderBy("h").select("html").collect()]
     plain = lambda i: "article" if i % 4 else "div"
     return [re.sub("(?i)</article>", f"</{plain(i)}>", re.sub("(?i)<article(?=[ >])", f'<{plain(i)} data-main="1"', html))
             for i, html in enumerate(chosen)]

@@ -132,9 +132,9 @@ def with_copies(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_
     words have size 0.  Documents without a source are one source.  Rows that agree in
     doc_id, source and size are taken or left together.  The same input gives the same mix.
     """
-    columns = documents.columns
-    sized = documents.withColumn("_mix_size", word_count(F.col("text"))) \
-        .withColumns({"_mix_id": F.col("doc_id"), "_mix_source": F.col("source")})
+    # The documents' own columns stay within one, so that none meets a column added here.
+    sized = documents.select(F.struct("*").alias("_mix_row"), word_count(F.col("text")).alias("_mix_size"),
+                             F.col("doc_id").alias("_mix_id"), F.col("source").alias("_mix_source"))
     slim = stored(sized.select("_mix_id", "_mix_source", "_mix_size"), "mix-sizes")
     per_source = slim.groupBy(F.col("_mix_source").alias("source")).agg(
         F.sum("_mix_size").alias("size"), F.count("*").alias("documents"))
@@ -163,7 +163,7 @@ def with_copies(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_
                       & (F.col("_mix_size") <= x["room"]))
     extra = F.when(inside, 1).otherwise(F.coalesce("chosen", F.lit(0)))
     return full.withColumn("_mix_copies", (F.col("whole") + extra).cast("int")) \
-        .select(*columns, "_mix_size", "_mix_source_size", "_mix_target", "_mix_copies")
+        .select("_mix_row.*", "_mix_size", "_mix_source_size", "_mix_target", "_mix_copies")
 
 
 def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_copies: int = MAX_COPIES) -> DataFrame:

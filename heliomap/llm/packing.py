@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 MAX_LENGTH = 2048
 END_OF_TEXT = 1
+TEXT_BORDER = "<|endoftext|>"  # a text that holds this marker gets its one id, the first after the ranks
 
 # Splits text into the parts that byte-pair merges do not cross (byte-level BPE of 50k tokens).
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -56,12 +57,13 @@ def pack(documents: DataFrame, ranks: dict[bytes, int], max_length: int = MAX_LE
             ("sequence_id", T.LongType()), ("offset", T.LongType()), ("bucket", T.IntegerType()))]])
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = tiktoken.Encoding("packing", pat_str=PATTERN, mergeable_ranks=shared.value, special_tokens={})
+        encoder = tiktoken.Encoding("packing", pat_str=PATTERN, mergeable_ranks=shared.value,
+                                    special_tokens={TEXT_BORDER: len(shared.value)})
         sequence = TaskContext.get().partitionId() << 40
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encoder.encode_ordinary(text or "")
+                ids = encoder.encode(text or "", allowed_special="all")
                 ids.append(END_OF_TEXT)
                 data, start = np.array(ids, "<u4").tobytes(), 0
                 for length in piece_lengths(len(ids), max_length):

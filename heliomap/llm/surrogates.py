@@ -23,12 +23,17 @@ from .tables import bind
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 ADDRESS = rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)"
+_HEX = "[0-9A-Fa-f]{1,4}"
+ADDRESS_6 = rf"(?<![\p{{L}}\p{{N}}:])(?:(?:{_HEX}:){{7}}{_HEX}|(?:{_HEX}:){{1,6}}(?::{_HEX}){{1,6}})(?![\p{{L}}\p{{N}}:])"
 CARD = r"(?<![\d-])(?:\d{4}[ -]?){3}\d{4}(?![\d-])"
-PHONE = r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)"
+PHONE = r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)|(?<![\d.,])0\d{2,4}[ /-]\d{6,8}(?!\d)"
 NATIONAL_ID = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 ACCOUNT = r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])"
 SECRET_NAME = r"(?i:password|passwd|secret|token|api_?key)\s{0,2}[=:]\s{0,2}[\"']?"
-SECRET = rf"(?<!\p{{L}}){SECRET_NAME}[^\s\"'=:,;]{{8,}}|(?<![\p{{L}}\p{{N}}])A[KS]IA[A-Z0-9]{{16}}(?![\p{{L}}\p{{N}}])"
+# Keys that begin with their kind, tokens behind "Bearer" and the inside of private key blocks.
+KEY_START = "A[KS]IA|gh[oprsu]_"
+SECRET = rf"(?<!\p{{L}}){SECRET_NAME}[^\s\"'=:,;]{{8,}}|(?<![\p{{L}}\p{{N}}])(?:{KEY_START})[A-Za-z0-9]{{16,}}(?![\p{{L}}\p{{N}}])" \
+         r"|(?<=[Bb]earer )[\w.~+/=-]{16,}|(?<=PRIVATE KEY-----)[^-]{16,}(?=-----END)"
 
 # Titles and given names by gender; the first two lists are Latin, the last two Cyrillic.
 TITLES = {"male": "Mr Herr Monsieur Señor".split(), "female": "Mrs Ms Miss Frau Madame Mme Señora".split(),
@@ -47,22 +52,22 @@ _TITLED = "|".join(t for titles in TITLES.values() for t in titles)
 _GIVEN = "|".join(n for names in GIVEN_NAMES.values() for n in names)
 PERSON = rf"(?=\p{{Lu}}|г)(?<!\p{{L}})(?:(?:{_TITLED})\.? (?:{_SURNAME} )?{_SURNAME}|(?:{_GIVEN}) {_SURNAME})"
 
-KINDS = {"email": EMAIL, "secret": SECRET, "address": ADDRESS, "card": CARD, "account": ACCOUNT, "phone": PHONE,
+KINDS = {"email": EMAIL, "secret": SECRET, "address": ADDRESS, "address_6": ADDRESS_6, "card": CARD, "account": ACCOUNT, "phone": PHONE,
          "national_id": NATIONAL_ID, "person": PERSON}
 ENTITY = "|".join(f"(?:{p})" for p in KINDS.values())
 GIVEN = "given:"  # starts the entities of given names
 
 
 def has_personal_data(text: Column) -> Column:
-    """True where ENTITY matches.  All kinds but names need a digit or one of three signs, which
-    most texts lack and which are found much faster."""
-    return F.coalesce((text.rlike("[0-9@=:]") & text.rlike(ENTITY)) | text.rlike(PERSON), F.lit(False))
+    """True where ENTITY matches.  All kinds but names need a digit, one of three signs or
+    the start of a key, which most texts lack and which are found much faster."""
+    return F.coalesce((text.rlike(f"[0-9@=:]|{KEY_START}|[Bb]earer |PRIVATE KEY") & text.rlike(ENTITY)) | text.rlike(PERSON), F.lit(False))
 
 
 def _kind(value: Column) -> Column:
     """The kind of a value that ENTITY has matched."""
     whole = lambda p: value.rlike(f"^(?:{p})$")
-    return F.when(value.contains("@") & whole(EMAIL), "email").when(whole(ADDRESS), "address").when(whole(CARD), "card") \
+    return F.when(value.contains("@") & whole(EMAIL), "email").when(whole(ADDRESS), "address").when(whole(ADDRESS_6), "address_6").when(whole(CARD), "card") \
         .when(whole(NATIONAL_ID), "national_id").when(whole(PHONE), "phone").when(whole(ACCOUNT), "account") \
         .when(whole(PERSON), "person").otherwise("secret")
 
@@ -95,7 +100,7 @@ def _restyled(value: Column, digest: Column) -> Column:
 
     Hexadecimal values stay hexadecimal, and letters stay in their script.
     """
-    hexadecimal = value.rlike("^[0-9a-f]{8,}$")
+    hexadecimal = value.rlike("^[0-9a-f]{8,}$") | value.rlike(f"^(?:{ADDRESS_6})$")
 
     def letter(c: Column, n: Column) -> Column:
         latin = F.chr(F.lit(97) + F.pmod(n, F.when(hexadecimal, 6).otherwise(26)))
@@ -113,6 +118,24 @@ def _restyled(value: Column, digest: Column) -> Column:
     return F.aggregate(F.split(F.reverse(value), ""), start, step, lambda state: state["done"])
 
 
+def _valid_card(number: Column) -> Column:
+    """A card number with its last digit set so that the digits pass the usual (Luhn) check."""
+    def weighted(d: Column, i: Column) -> Column:
+        twice = 2 * d.cast("int")
+        return F.when(i % 2 == 0, F.when(twice > 9, twice - 9).otherwise(twice)).otherwise(d.cast("int"))
+
+    digits = F.split(F.reverse(F.regexp_replace(F.substr(number, F.lit(1), F.length(number) - 1), "[^0-9]", "")), "")
+    total = F.aggregate(F.transform(digits, weighted), F.lit(0), lambda a, b: a + b)
+    return F.concat(F.substr(number, F.lit(1), F.length(number) - 1), F.pmod(-total, F.lit(10)).cast("string"))
+
+
+def _valid_account(number: Column) -> Column:
+    """An international account number with check digits that leave 1 when divided by 97."""
+    moved = F.split(F.concat(F.regexp_replace(F.substr(number, F.lit(5)), " ", ""), F.left(number, F.lit(2)), F.lit("00")), "")
+    rest = F.aggregate(moved, F.lit(0), lambda r, c: F.when(c.rlike("[0-9]"), r * 10 + F.ascii(c) - 48).otherwise(r * 100 + F.ascii(c) - 55) % 97)
+    return F.concat(F.left(number, F.lit(2)), F.lpad((98 - rest).cast("string"), 2, "0"), F.substr(number, F.lit(5)))
+
+
 def _given_name(value: Column) -> Column:
     """The entity of a person's given name: its gender and script, and the name in lower case.
     Null for other values and for persons without a given name."""
@@ -175,9 +198,10 @@ def surrogate(value: Column, attempt: Column, key: str, given_attempt: Column |
             mail = F.concat(_restyled(F.substring_index(value, "@", 1), digest), F.lit("@mail"),
                             F.pmod(_number(digest, 39), F.lit(1000)).cast("string"), F.lit(".example.net"))
             prefix = F.when(kind == "card", F.left(value, F.lit(1))).when(kind == "phone", F.regexp_extract(value, r"^\+\d{1,3}(?=[ .-])", 0)) \
-                .when(kind == "account", F.left(value, F.lit(2))).when(kind == "secret", F.regexp_extract(value, f"^(?:{SECRET_NAME}|A[KS]IA)", 0)).otherwise("")
+                .when(kind == "account", F.left(value, F.lit(2))).when(kind == "secret", F.regexp_extract(value, f"^(?:{SECRET_NAME}|{KEY_START})", 0)).otherwise("")
             rest = F.concat(prefix, _restyled(F.substr(value, F.length(prefix) + 1), digest))
-            return F.when(kind == "email", mail).when(kind == "address", octets) \
+            return F.when(kind == "email", mail).when(kind == "address", octets).when(kind == "card", _valid_card(rest)) \
+                .when(kind == "account", _valid_account(rest)) \
                 .when(kind == "person", _new_person(value, digest, key, given_attempt)).otherwise(rest)
 
         return bind(_digest(key, kind, _normal(value, kind), attempt), made)
@@ -219,28 +243,28 @@ def replace_personal_data(documents: DataFrame, key: str, count_column: str | No
     ``key`` is the secret that makes surrogates unguessable; the same key gives the same
     surrogates in every run in which the same values collide.  A column n_chars of whole numbers is
     set to the new length.  ``count_column`` adds the number of replaced values.  Null texts
-    stay null, and texts without such values stay as they are.
+    stay null, and texts without such values stay as they are.  Names that start with _surrogate are reserved.
     """
     found = F.regexp_extract_all("text", F.lit(ENTITY), 0)
     mentions = stored(documents.where(has_personal_data(F.col("text"))).select("doc_id", F.explode(found).alias("value"))
                       .select("doc_id", "value", F.explode(F.array_compact(F.array(
                           _entity_key(F.col("value")), _given_name(F.col("value"))))).alias("entity")), "surrogate-mentions")
     attempts = colliding_values(mentions.groupBy("entity").agg(F.min("value").alias("value")), key)
-    of_document = stored(mentions.join(small_side(attempts), "entity").groupBy(F.col("doc_id").alias("_id")).agg(
-        F.map_from_entries(F.collect_set(F.struct("entity", "attempt"))).alias("_attempts")), "surrogate-attempts")
+    of_document = stored(mentions.join(small_side(attempts), "entity").groupBy(F.col("doc_id").alias("_surrogate_id")).agg(
+        F.map_from_entries(F.collect_set(F.struct("entity", "attempt"))).alias("_surrogate_attempts")), "surrogate-attempts")
 
     def replaced(values: Column) -> Column:
-        attempt = lambda v, entity: F.when(F.col("_attempts").isNull(), 0).otherwise(
-            F.coalesce(F.try_element_at("_attempts", entity(v)), F.lit(0)))
+        attempt = lambda v, entity: F.when(F.col("_surrogate_attempts").isNull(), 0).otherwise(
+            F.coalesce(F.try_element_at("_surrogate_attempts", entity(v)), F.lit(0)))
         new = F.transform(values, lambda v: surrogate(v, attempt(v, _entity_key), key, attempt(v, _given_name)))
         pieces = F.zip_with(F.split("text", ENTITY, -1), new, lambda gap, value: F.concat(gap, F.coalesce(value, F.lit(""))))
         return F.struct(F.array_join(pieces, "").alias("text"), F.size(values).alias("n"))
 
     changed = F.when(has_personal_data(F.col("text")), bind(found, replaced)).otherwise(F.struct(F.col("text").alias("text"), F.lit(0).alias("n")))
-    columns = [F.col("_new.text").alias("text") if c == "text" else
-               F.length("_new.text").cast(documents.schema[c].dataType).alias(c) if c == "n_chars" else F.col(c)
+    columns = [F.col("_surrogate_new.text").alias("text") if c == "text" else
+               F.length("_surrogate_new.text").cast(documents.schema[c].dataType).alias(c) if c == "n_chars" else F.col(c)
                for c in documents.columns]
     if count_column:
-        columns.append(F.col("_new.n").alias(count_column))
-    return documents.join(small_side(of_document), F.col("doc_id").eqNullSafe(F.col("_id")), "left") \
-        .withColumn("_new", changed).select(*columns)
+        columns.append(F.col("_surrogate_new.n").alias(count_column))
+    return documents.join(small_side(of_document), F.col("doc_id").eqNullSafe(F.col("_surrogate_id")), "left") \
+        .withColumn("_surrogate_new", changed).select(*columns)

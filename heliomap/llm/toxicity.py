@@ -175,12 +175,12 @@ def training_rows(documents: DataFrame, labels: DataFrame, label: str,
                   max_docs: int = MAX_TRAINING_DOCS) -> list[tuple[str | None, int]]:
     """At most ``max_docs`` labelled texts, the same ones on every run.
 
-    Rows without an id or a label are left out.
+    Rows without an id or a label are left out.  One job reads the documents, whatever their number.
     """
     known = labels.where(F.col(label).isNotNull()).select("doc_id", F.col(label).cast("int").alias("_label"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", "_label").limit(max_docs)
     return [(r[0], r[1]) for r in documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-            .select("text", "_label").toLocalIterator()]
+            .select("text", "_label").collect()]
 
 
 def with_toxicity(documents: DataFrame, model: ToxicityModel, column: str = "toxicity") -> DataFrame:

@@ -99,6 +99,19 @@ def test_formulas_and_empty_drawings_hide_no_text():
     assert everything.extract(page).replace(" ,", ",") == "So a=b2 holds. More text, and the end. Last."
 
 
+def test_pages_without_head_and_body_tags():
+    everything = main_text.MainTextModel(np.zeros(len(main_text.FEATURES)), np.zeros((len(main_text.EDGES), 2, 2)))
+    assert everything.extract("<head><title>T</title><meta charset=x><article>One <b>two</b>.</article>") == "One two."
+    assert everything.extract("<title>T</title><p>One</p>") == "One"
+    assert everything.extract("<html><head><script>x<y</script><style>a</style></head><body><p>One</body>") == "One"
+
+
+def test_marked_articles_are_the_same_for_any_partitions(spark):
+    pages = spark.createDataFrame([(f"<p>{i}</p><article>text {i % 50}</article>",) for i in range(200)] + [(None,)], "html string")
+    chosen = [main_text.marked_articles(pages.repartition(n), 20) for n in (1, 17)]
+    assert chosen[0] == chosen[1] and len(chosen[0]) == 20
+
+
 def test_pipeline_stages_keep_the_columns_of_documents(spark, odd):
     import corpus_pipeline
     docs = spark.read.parquet(f"{odd}/documents.parquet")
