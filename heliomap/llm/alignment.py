@@ -16,9 +16,11 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame
@@ -26,9 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .packing import PATTERN
-from .pieces import MARK, WordTable
-
-BLOCK_CHARS = 1_000_000  # texts aligned at once, to bound a task's memory
+from .pieces import MARK, WordTable, blocks, int_lists
 
 
 def piece_bytes(model: bytes) -> list[bytes]:
@@ -86,21 +86,23 @@ class Aligner:
         # Ids as text, followed by the sign between tokens of one side or the one at its end.
         self.names = [f"{i}{sign}" for n, end in ((len(self.a_sizes), "|"), (len(self.b_sizes), ";")) for i in range(n) for sign in (",", end)]
 
-    def tokens(self, text: str | None) -> tuple[list[int], list[int]]:
-        """A's ids of the text behind a space and B's of the text, or none if B does not keep its bytes."""
-        if not text:
-            return [], []
-        b = self.b.encode(text)
-        # A is byte-level and keeps all bytes.
-        if b"".join(map(self.b_bytes.__getitem__, b)) != b" " + text.encode():
-            return [], []
-        return self.a.encode_ordinary(" " + text), b
+    def tokens(self, texts: list[str | None]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """A's ids of each text behind a space and B's of the text, or none if B does not keep its bytes."""
+        none, a, b = np.empty(0, np.int32), [], self.b.encode(texts)
+        for k, text in enumerate(texts):
+            # A is byte-level and keeps all bytes.
+            if text and b"".join(map(self.b_bytes.__getitem__, b[k].tolist())) == b" " + text.encode():
+                a.append(self.a.encode_to_numpy(" " + text, disallowed_special=()))
+            else:
+                a.append(none)
+                b[k] = none
+        return a, b
 
     def align(self, texts: list[str | None]) -> Iterator[tuple[int, int, int, int, str, np.ndarray]]:
         """For each text: tokens of A and of B, groups, overlapping pairs, groups as text, and links."""
-        both = [self.tokens(t) for t in texts]
-        a, b = (np.fromiter((i for ids in both for i in ids[side]), np.int64) for side in (0, 1))
-        a_upto, b_upto = (np.cumsum([0, *(len(ids[side]) for ids in both)]) for side in (0, 1))
+        sides = self.tokens(texts)
+        a, b = (np.concatenate(side).astype(np.int64) for side in sides)
+        a_upto, b_upto = (np.cumsum([0, *map(len, side)]) for side in sides)
         if not len(a):
             yield from ((0, 0, 0, 0, "", np.empty(0, np.int32)) for _ in texts)
             return
@@ -125,13 +127,6 @@ class Aligner:
                    int(pair_upto[k + 1] - pair_upto[k]), text[:-1], links[link_upto[k]:link_upto[k + 1]])
 
 
-def _blocks(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
-    """Consecutive rows of about ``BLOCK_CHARS`` characters; a longer text is a block of its own."""
-    size = batch["text"].str.len().fillna(0).to_numpy(dtype="int64", na_value=0)
-    for _, rows in batch.groupby((np.cumsum(size) - size) // BLOCK_CHARS, sort=False):
-        yield rows
-
-
 def align_tokens(documents: DataFrame, ranks: dict[bytes, int], model: bytes, pairs: np.ndarray) -> DataFrame:
     """One row per document: doc_id, n_a, n_b, n_groups, n_overlaps, groups, links.
 
@@ -145,15 +140,14 @@ def align_tokens(documents: DataFrame, ranks: dict[bytes, int], model: bytes, pa
     schema = T.StructType([documents.schema["doc_id"], *[T.StructField(n, T.LongType()) for n in ("n_a", "n_b", "n_groups", "n_overlaps")],
                            T.StructField("groups", T.StringType()), T.StructField("links", T.ArrayType(T.IntegerType()))])
 
-    def aligned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(*shared.value)
-        for batch in batches:
-            for rows in _blocks(batch):
-                found = pd.DataFrame(list(aligner.align(rows["text"].tolist())), columns=schema.names[1:])
-                found.insert(0, "doc_id", rows["doc_id"].to_numpy())
-                yield found
+        for rows in chain.from_iterable(map(blocks, batches)):
+            *counts, groups, links = zip(*aligner.align(rows["text"].to_pylist()))
+            yield pa.RecordBatch.from_arrays([rows["doc_id"], *(pa.array(c, pa.int64()) for c in counts), pa.array(groups, pa.string()), int_lists(links)],
+                                             schema.names)
 
-    return documents.select("doc_id", "text").mapInPandas(aligned, schema)
+    return documents.select("doc_id", "text").mapInArrow(aligned, schema)
 
 
 def link_counts(aligned: DataFrame, n_pairs: int) -> np.ndarray:

@@ -5,9 +5,10 @@ needs to know: counters per part of the corpus and set of failed conditions answ
 every order.  A to D follow from the text alone.  E asks whether a smaller doc_id has the same
 text, which any later file may change.
 
-Files are processed as micro-batches until none is left.  A state per text keeps its
+Files are processed as micro-batches until none is left.  A keyed state holds each text's
 smallest id so far and what that id was counted as.  When a smaller id arrives, the
-earlier document's count is taken back and made again with E failed.  Every micro-batch
+earlier document's count is taken back and made again with E failed.  About a thousand
+texts share one state, as a call into Python for each text would cost more than all other work.  Every micro-batch
 adds its changes to the counters in a folder of its own, written again if the batch is
 repeated, so a run resumed from its checkpoint counts every document once.
 
@@ -17,6 +18,7 @@ Copies of a text are combined before they meet in one task.
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Iterator
 from itertools import permutations
 
@@ -32,14 +34,15 @@ from .tables import WORD, bind
 FILTERS = "ABCDE"
 REPEATED = 1 << FILTERS.index("E")
 FILES_PER_BATCH = 1000
+TEXTS_PER_GROUP = 1000
 MIN_WORDS = 50
 MIN_DISTINCT_PERCENT = 65
 MAX_CAPITAL_PERCENT = 5
 SYMBOLS = "[#$%&*|]"
 _LAST_ID = (1 << 63) - 1
 _KINDS = ["part", "good", "toxic"]
-_ROWS = "text_key binary, failed int, part string, good boolean, toxic boolean, first_id long, n_first long, n long"
-_CHANGES = "part string, failed int, good boolean, toxic boolean, n long"
+_ROWS = "text_group long, text_key string, failed int, part string, good boolean, toxic boolean, first_id long, n_first long, n long"
+_CHANGES = "part string, good boolean, toxic boolean, failed int, n long"
 
 
 def failed_conditions(text: Column) -> Column:
@@ -57,7 +60,7 @@ def failed_conditions(text: Column) -> Column:
 
 def _combine(rows: pd.DataFrame) -> pd.DataFrame:
     """One row per text and kind of document: its smallest id, rows with that id, and all rows."""
-    keys = ["text_key", "failed", *_KINDS]
+    keys = ["text_group", "text_key", "failed", *_KINDS]
     if not rows.duplicated("text_key").any():
         return rows
     least = rows.groupby(keys, sort=False)["first_id"].transform("min")
@@ -70,45 +73,41 @@ def _combined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _changes(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Counter changes that one text's new documents cause.
+    """Counter changes that the new documents of a group of texts cause.
 
-    The state holds the text's smallest id and, per kind, how many rows with that id count
-    as the first.
+    The state maps each text to its smallest id and, per kind, how many rows with that id
+    count as the first.
     """
-    least, first = state.get if state.exists else (None, "[]")
-    first = {tuple(kind): n for *kind, n in json.loads(first)}
-    counted: dict[tuple, int] = {}
-    failed = 0
-
-    def count(kind: tuple, repeated: int, n: int) -> None:
-        counted[kind, repeated] = counted.get((kind, repeated), 0) + n
-
+    texts = json.loads(state.get[0]) if state.exists else {}
+    counted: Counter[tuple] = Counter()
     for frame in frames:
-        for _, failed, part, good, toxic, first_id, n_first, n in frame.itertuples(index=False, name=None):
-            kind = part, bool(good), bool(toxic)
+        columns = [frame[c].tolist() for c in ("text_key", "failed", *_KINDS, "first_id", "n_first", "n")]
+        for text, failed, part, good, toxic, first_id, n_first, n in zip(*columns):
+            least, first = texts.get(text, (None, []))
             if least is None or first_id < least:
-                for earlier, m in first.items():
-                    count(earlier, 0, -m)
-                    count(earlier, REPEATED, m)
-                least, first = int(first_id), {}
-            ahead = int(n_first) if first_id == least else 0
+                for *earlier, m in first:
+                    counted[*earlier, failed] -= m
+                    counted[*earlier, failed + REPEATED] += m
+                least, first = first_id, []
+            ahead = n_first if first_id == least else 0
             if ahead:
-                first[kind] = first.get(kind, 0) + ahead
-            count(kind, 0, ahead)
-            count(kind, REPEATED, int(n) - ahead)
-    state.update((least, json.dumps([[*kind, n] for kind, n in first.items()])))
-    rows = [(part, int(failed) + repeated, good, toxic, n) for ((part, good, toxic), repeated), n in counted.items() if n]
-    yield pd.DataFrame(rows, columns=["part", "failed", "good", "toxic", "n"])
+                first.append([part, good, toxic, ahead])
+            texts[text] = least, first
+            counted[part, good, toxic, failed] += ahead
+            counted[part, good, toxic, failed + REPEATED] += n - ahead
+    state.update((json.dumps(texts),))
+    yield pd.DataFrame([(*kind, n) for kind, n in counted.items() if n], columns=[*_KINDS, "failed", "n"])
 
 
-def count_failures(documents: DataFrame, labels: DataFrame, out_dir: str) -> DataFrame:
+def count_failures(documents: DataFrame, labels: DataFrame, out_dir: str, groups: int = 1) -> DataFrame:
     """Run a stream of documents to its end and return the counters.
 
     ``documents`` is a streaming DataFrame with doc_id, text and source; other columns are not read.  ``labels`` has
-    doc_id, quality and toxic.  ``out_dir`` keeps the checkpoint and the changes; running again
-    with the same folder goes on with the files that came since.
+    doc_id, quality and toxic.  ``groups`` is the number of states that texts are spread over, one for
+    about ``TEXTS_PER_GROUP`` documents.  ``out_dir`` keeps the checkpoint and the changes; running
+    again with the same folder and groups goes on with the files that came since.
 
-    Returns part, failed (bits of A to E), good, toxic and n.  A null text is an empty one, a
+    Returns part, good, toxic, failed (bits of A to E) and n.  A null text is an empty one, a
     null source is the part ''.  A null doc_id counts as larger than all others.  Rows that
     repeat a doc_id are not smaller than each other, so all of them count as the first.
     """
@@ -117,14 +116,14 @@ def count_failures(documents: DataFrame, labels: DataFrame, out_dir: str) -> Dat
         F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic")), "audit-labels")
     text, no = F.coalesce("text", F.lit("")), F.lit(False)
     rows = documents.select(
-        F.unhex(F.sha2(text, 256)).alias("text_key"), failed_conditions(text).alias("failed"),
+        F.substring(F.sha2(text, 256), 1, 32).alias("text_key"), failed_conditions(text).alias("failed"),
         F.coalesce("source", F.lit("")).alias("part"), "doc_id").join(flags, F.col("doc_id") == F.col("_labelled"), "left").select(
-        "text_key", "failed", "part", F.coalesce("good", no).alias("good"), F.coalesce("toxic", no).alias("toxic"),
+        F.pmod(F.xxhash64("text_key"), F.lit(groups)).alias("text_group"), "text_key", "failed", "part", F.coalesce("good", no).alias("good"), F.coalesce("toxic", no).alias("toxic"),
         F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("first_id"), F.lit(1).cast("long").alias("n_first"), F.lit(1).cast("long").alias("n"))
-    changes = rows.mapInPandas(_combined, _ROWS).groupBy("text_key").applyInPandasWithState(
-        _changes, _CHANGES, "least long, first string", "update", GroupStateTimeout.NoTimeout)
-    kinds = ["part", "failed", "good", "toxic"]
-    totals = lambda batch: batch.groupBy(*kinds).agg(F.sum("n").alias("n"))
+    changes = rows.mapInPandas(_combined, _ROWS).groupBy("text_group").applyInPandasWithState(
+        _changes, _CHANGES, "texts string", "update", GroupStateTimeout.NoTimeout)
+    out_dir = f"{out_dir}/groups={groups}"
+    totals = lambda batch: batch.groupBy(*_KINDS, "failed").agg(F.sum("n").alias("n"))
     run_to_end(changes.writeStream.outputMode("update").option("checkpointLocation", f"{out_dir}/checkpoint")
                .foreachBatch(batch_writer(f"{out_dir}/changes", totals)).trigger(availableNow=True).start())
     return totals(spark.read.schema(f"{_CHANGES}, batch int").parquet(f"{out_dir}/changes")).where(F.col("n") != 0)

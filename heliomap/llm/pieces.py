@@ -6,25 +6,28 @@ word (a run of markers and what follows up to the next one) into another.  Each
 marked word is therefore segmented once, and a text's ids are those of its words, joined
 in their order.
 
-The table of words belongs to a task and starts anew when it is full, so its memory is
-bounded.  Texts stay where they lie; nothing is shuffled.
+The table of words belongs to a task and starts anew when it is full, and texts are taken
+in blocks, so memory is bounded.  Texts stay where they lie; nothing is shuffled.
 """
 
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 MARK = "▁"  # stands for a space within pieces
 MARKED_WORD = re.compile(f"{MARK}+[^{MARK}]*")
-MAX_WORDS = 500_000
+MAX_TABLE_CHARS = 2_000_000
+BLOCK_BYTES = 1_000_000
 
 
 def read_model(path: str) -> bytes:
@@ -33,48 +36,56 @@ def read_model(path: str) -> bytes:
         return file.read()
 
 
-class WordTable(dict):
-    """Ids of marked words, each segmented when it is first asked for."""
+def blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows of about ``BLOCK_BYTES`` of text; a longer text is a block of its own."""
+    size = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    block = (np.cumsum(size) - size) // BLOCK_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(block)) + 1), len(size)]
+    yield from (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if a < b)
+
+
+def int_lists(arrays: list[np.ndarray]) -> pa.ListArray:
+    """Integer arrays as one Arrow column."""
+    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, arrays)], dtype=np.int32), pa.array(np.concatenate(arrays), pa.int32()))
+
+
+class WordTable:
+    """The ids of distinct marked words, each segmented once while the table lasts."""
 
     def __init__(self, model: bytes):
-        super().__init__()
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
         names = map(self.pieces.id_to_piece, range(self.pieces.get_piece_size()))
         if any(MARK in name.lstrip(MARK) for name in names):
             raise ValueError("this model's pieces cross word borders, so words cannot be segmented on their own")
-        self[MARK] = [self.pieces.piece_to_id(MARK)]
-
-    def __missing__(self, word: str) -> list[int]:
-        # The tokenizer adds the first marker itself.
-        ids = self[word] = self.pieces.encode(word[1:])
-        return ids
-
-    def encode(self, text: str | None) -> list[int]:
-        """Ids of a whole text; a null text counts as empty and has none."""
-        if not text:
-            return []
-        if len(self) > MAX_WORDS:
-            self.clear()
-            self[MARK] = [self.pieces.piece_to_id(MARK)]
-        words = MARKED_WORD.findall(MARK + text.replace(" ", MARK))
-        return list(chain.from_iterable(map(self.__getitem__, words)))
-
-
-def encode_column(text: Column, model: bytes) -> Column:
-    """The ids of a text column as array<int>, without begin or end ids."""
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        self.ids: dict[str, bytes] = {}
+        self.chars = 0
+
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+        """Ids of whole texts; a null text counts as empty and has none."""
+        if self.chars > MAX_TABLE_CHARS:
+            self.ids, self.chars = {}, 0
+        words = [MARKED_WORD.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
+        new = list(set(chain.from_iterable(words)) - self.ids.keys())
+        # The tokenizer adds the first marker itself, though not to an empty text.
+        for word, ids in zip(new, self.pieces.encode([w[1:] for w in new], num_threads=1)):
+            self.ids[word] = array("i", ids or [self.pieces.piece_to_id(MARK)]).tobytes()
+            self.chars += len(word)
+        return [np.frombuffer(b"".join(map(self.ids.__getitem__, found)), np.int32) for found in words]
+
+
+def encode(documents: DataFrame, model: bytes) -> DataFrame:
+    """One row per document: doc_id, ids without begin or end ids, and ``decoded``, the text they stand for.
+
+    A null or empty text has no ids and decodes to an empty text.  Repeated rows stay
+    repeated; columns other than doc_id and text are not read.
+    """
+    schema = T.StructType([documents.schema["doc_id"], T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())])
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = WordTable(model)
-        for texts in batches:
-            yield pd.Series([np.array(table.encode(t), np.int32) for t in texts], dtype="object")
-
-    return F.pandas_udf(encoded, "array<int>")(text)
-
-
-def decode_column(ids: Column, model: bytes) -> Column:
-    """The text that an array of ids stands for; null or no ids give an empty text."""
-    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
-        for arrays in batches:
-            yield pd.Series(["" if a is None else pieces.decode(a.tolist()) for a in arrays], dtype="object")
+        for rows in chain.from_iterable(map(blocks, batches)):
+            ids = table.encode(rows["text"].to_pylist())
+            decoded = table.pieces.decode([i.tolist() for i in ids], num_threads=1)
+            yield pa.RecordBatch.from_arrays([rows["doc_id"], int_lists(ids), pa.array(decoded, pa.string())], schema.names)
 
-    return F.pandas_udf(decoded, "string")(ids)
+    return documents.select("doc_id", "text").mapInArrow(encoded, schema)

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.frames import stored, with_settled
+from ..functions.frames import stored
 from ..session import new_run_dir
 from ..streaming.streams import read_stream
 from . import (alignment, filter_audit, main_text, mixing, packing, pieces, quality_classifier, quality_rules, sharding, simhash,
@@ -115,19 +115,19 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What five filters remove from each source, in every order."""
-    path = f"{sf_dir}/documents.parquet"
-    documents = read_stream(spark, path, spark.read.parquet(path).schema, filter_audit.FILES_PER_BATCH)
-    counters = filter_audit.count_failures(documents, read_table(spark, sf_dir, "labels"), new_run_dir(spark, "filter-audit"))
+    table = read_table(spark, sf_dir, "documents")
+    stream = read_stream(spark, f"{sf_dir}/documents.parquet", table.schema, filter_audit.FILES_PER_BATCH)
+    counters = filter_audit.count_failures(stream, read_table(spark, sf_dir, "labels"), new_run_dir(spark, "filter-audit"),
+                                           1 + table.count() // filter_audit.TEXTS_PER_GROUP)
     return filter_audit.filter_interactions(counters)
 
 
 def piece_round_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
     """SentencePiece ids of every document and the text they decode to, as digests."""
-    model = piece_model()
-    encoded = with_settled(read_table(spark, sf_dir, "documents").select("doc_id", "text"), "ids", pieces.encode_column(F.col("text"), model))
+    encoded = pieces.encode(read_table(spark, sf_dir, "documents"), piece_model())
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-                          F.sha2(pieces.decode_column(F.col("ids"), model), 256).alias("decoded_sha256"))
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def token_alignments(spark: SparkSession, sf_dir: str) -> DataFrame:

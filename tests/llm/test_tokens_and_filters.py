@@ -34,20 +34,20 @@ def documents(spark):
 
 def test_pieces_equal_those_of_the_library(documents, model):
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
-    found = documents.select("text", pieces.encode_column(F.col("text"), model).alias("found"))
-    found = found.withColumn("back", pieces.decode_column(F.col("found"), model)).collect()
+    found = pieces.encode(documents, model).collect()
     assert len(found) == len(TEXTS) + 2
     for row in found:
-        ids = library.encode(row["text"] or "")
-        assert row["found"] == ids and row["back"] == library.decode(ids)
+        text = "no id" if row["doc_id"] is None else TEXTS[row["doc_id"]]
+        ids = library.encode(text or "")
+        assert row["ids"] == ids and row["decoded"] == library.decode(ids)
 
 
 def test_a_full_word_table_starts_anew(model, monkeypatch):
-    monkeypatch.setattr(pieces, "MAX_WORDS", 3)
+    monkeypatch.setattr(pieces, "MAX_TABLE_CHARS", 3)
     table = pieces.WordTable(model)
     for text in ("one two three four five", "one  two ", "six"):
-        assert table.encode(text) == table.pieces.encode(text)
-    assert len(table) <= 5
+        assert table.encode([text])[0].tolist() == table.pieces.encode(text)
+    assert len(table.ids) == 1
 
 
 def spelled_alignment(text, a_tokenizer, b_tokenizer):
@@ -108,7 +108,7 @@ def test_token_operators_take_empty_tables(documents, model):
     pairs = alignment.linkable_pairs(ranks, alignment.piece_bytes(model))
     aligned = alignment.align_tokens(none, ranks, model, pairs)
     assert alignment.with_link_strength(aligned, pairs, alignment.link_counts(aligned, len(pairs))).count() == 0
-    assert none.select(pieces.encode_column(F.col("text"), model)).count() == 0
+    assert pieces.encode(none, model).count() == 0
 
 
 def audited_texts():
@@ -161,7 +161,7 @@ def test_filter_audit_takes_back_earlier_counts(spark, tmp_path):
     # Larger ids arrive first, so that almost every file takes counts back.
     for part in (rows[80:], rows[40:80]):
         spark.createDataFrame([(*r, "x") for r in part], schema).coalesce(1).write.mode("append").parquet(table)
-    run = lambda: filter_audit.count_failures(read_stream(spark, table, schema, 1), label_rows, str(tmp_path / "out"))
+    run = lambda: filter_audit.count_failures(read_stream(spark, table, schema, 1), label_rows, str(tmp_path / "out"), 3)
     assert run().agg(F.sum("n")).first()[0] == 80
     spark.createDataFrame([(*r, "x") for r in rows[:40]], schema).coalesce(1).write.mode("append").parquet(table)
     found = {(r["part"], r["filter_order"], r["step"]): r.asDict() for r in filter_audit.filter_interactions(run()).collect()}
