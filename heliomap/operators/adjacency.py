@@ -1,18 +1,19 @@
 """Groups of roof planes whose outlines touch or overlap, across building ids.
 
 Equal outlines, such as those of one roof in the surveys of several years, are one shape.
-A shape is copied to every cell of a fine grid (``cell_degrees``, about 55 m at the
-default) that its bounding box meets, and shapes are joined on the cell.  Pairs whose
-boxes meet are formed once, in the first cell that both boxes share, and then tested on
-their outlines: two shapes touch if edges cross, a corner of one lies on an edge of the other
-(within about a centimetre), or one lies inside the other.  Connected components of the touching pairs are the structures.
-
-An outline of more than ``MAX_SPAN_DEGREES`` (about two kilometres) is no roof but has a
-stray vertex.  It touches nothing and is a structure of its own.
+Boxes are joined on grid cells of several sizes.  A shape's own cell size fits its box, from
+``cell_degrees`` (about 55 m at the default) upwards in steps of ``LEVEL_STEP``.  Its box is entered in the
+cells of that size and of every larger size in use, and looked up in its own, so two shapes
+meet at the size of the larger one, whatever their sizes are, and a box meets few cells of
+each.  Pairs whose boxes meet are formed once, in the first cell that both boxes share.  Only
+then are outlines attached and tested: two shapes touch if edges cross, a corner of one lies on
+an edge of the other (within about a centimetre), or one lies inside the other.  Connected
+components of the touching pairs are the structures.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +27,7 @@ from ..session import ensure_checkpoint_dir
 from .graph import connected_components
 
 DEFAULT_CELL_DEGREES = 0.0005
-MAX_SPAN_DEGREES = 0.02
+LEVEL_STEP = 8.0
 TOLERANCE_DEGREES = 1e-7
 
 
@@ -91,20 +92,29 @@ def shapes(roof_planes: DataFrame) -> DataFrame:
 
 def touching_pairs(shapes: DataFrame, cell_degrees: float = DEFAULT_CELL_DEGREES) -> DataFrame:
     """Pairs (src, dst) of different shapes that touch, src below dst."""
-    cell = lambda c: F.floor(F.col(c) / F.lit(float(cell_degrees))).cast("long")
-    small = shapes.where((F.col("x1") - F.col("x0") <= MAX_SPAN_DEGREES) & (F.col("y1") - F.col("y0") <= MAX_SPAN_DEGREES))
     # A margin of the tolerance lets boxes meet that are a rounding error apart.
-    grown = small.withColumns({c: F.col(c) + F.lit(sign * TOLERANCE_DEGREES) for c, sign in (("x0", -1), ("y0", -1), ("x1", 1), ("y1", 1))})
-    cells = grown.withColumn("cx", F.explode(F.sequence(cell("x0"), cell("x1")))) \
-        .withColumn("cy", F.explode(F.sequence(cell("y0"), cell("y1"))))
-    side = lambda name: cells.select("cx", "cy", *[F.col(c).alias(f"{name}_{c}") for c in (*shapes.columns,)])
-    first = (F.col("cx") == F.greatest(cell("a_x0"), cell("b_x0"))) & (F.col("cy") == F.greatest(cell("a_y0"), cell("b_y0")))
-    near = side("a").join(side("b"), ["cx", "cy"]).where(
-        (F.col("a_shape_id") < F.col("b_shape_id")) & first
+    grown = [(F.col(c) + F.lit(sign * TOLERANCE_DEGREES)).alias(c) for c, sign in (("x0", -1), ("y0", -1), ("x1", 1), ("y1", 1))]
+    steps = F.log(F.greatest(F.col("x1") - F.col("x0"), F.col("y1") - F.col("y0")) / cell_degrees) / math.log(LEVEL_STEP)
+    boxes = shapes.select("shape_id", *grown).withColumn("level", F.greatest(F.lit(0), F.ceil(steps).cast("int")))
+    # One number for each size of cell in use, which are few as sizes grow in steps.
+    levels = F.array(*[F.lit(r[0]) for r in boxes.select("level").distinct().collect()]).cast("array<int>")
+
+    def entered(name: str, own: bool) -> DataFrame:
+        at = F.array("level") if own else F.filter(levels, lambda level: level >= F.col("level"))
+        cell = lambda c: F.floor(F.col(c) / (F.lit(cell_degrees) * F.pow(F.lit(LEVEL_STEP), F.col("at")))).cast("long")
+        rows = boxes.withColumn("at", F.explode(at)).withColumns({"first_x": cell("x0"), "first_y": cell("y0")}) \
+            .withColumn("cx", F.explode(F.sequence("first_x", cell("x1")))).withColumn("cy", F.explode(F.sequence("first_y", cell("y1"))))
+        return rows.select("at", "cx", "cy", *[F.col(c).alias(f"{name}_{c}") for c in (*boxes.columns, "first_x", "first_y")])
+
+    first = (F.col("cx") == F.greatest("a_first_x", "b_first_x")) & (F.col("cy") == F.greatest("a_first_y", "b_first_y"))
+    near = entered("a", True).join(entered("b", False), ["at", "cx", "cy"]).where(
+        ((F.col("a_level") > F.col("b_level")) | (F.col("a_shape_id") < F.col("b_shape_id"))) & first
         & (F.col("a_x0") <= F.col("b_x1")) & (F.col("b_x0") <= F.col("a_x1"))
-        & (F.col("a_y0") <= F.col("b_y1")) & (F.col("b_y0") <= F.col("a_y1")))
-    return near.where(_touch("a_rings", "b_rings", "a_closed", "b_closed")) \
-        .select(F.col("a_shape_id").alias("src"), F.col("b_shape_id").alias("dst"))
+        & (F.col("a_y0") <= F.col("b_y1")) & (F.col("b_y0") <= F.col("a_y1"))) \
+        .select(F.least("a_shape_id", "b_shape_id").alias("src"), F.greatest("a_shape_id", "b_shape_id").alias("dst"))
+    outline = lambda end: shapes.select(F.col("shape_id").alias(end), F.col("rings").alias(f"{end}_rings"), F.col("closed").alias(f"{end}_closed"))
+    return near.join(outline("src"), "src").join(outline("dst"), "dst") \
+        .where(_touch("src_rings", "dst_rings", "src_closed", "dst_closed")).select("src", "dst")
 
 
 def building_adjacency_groups(roof_planes: DataFrame, cell_degrees: float = DEFAULT_CELL_DEGREES) -> DataFrame:

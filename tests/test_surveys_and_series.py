@@ -47,16 +47,28 @@ def test_outlines_touch():
 
 
 def test_adjacency_groups_follow_outlines(spark):
-    stray = "POLYGON((0 0,50 0,50 50,0 0))"
+    stray = "POLYGON((-50 -1,0 0,-50 1,-50 -1))"  # reaches the first house of the terrace
     rows = [(i, "a_08", _square(i, 0)) for i in range(30)]                    # a terrace
     rows += [(100, "a_08", _square(50, 50, 2, True)), (101, "a_08", _square(51.6, 51.6, 2, True))]  # boxes meet, outlines do not
     rows += [(200, "a_08", stray), (201, "a_08", None), (202, "a_12", _square(3, 0))]
     got = {r.gid: r for r in adjacency.building_adjacency_groups(_planes(spark, rows)).collect()}
-    assert len({got[i].group_id for i in range(30)}) == 1 and got[0].group_size == 31 and got[0].n_buildings == 31
-    assert got[30].group_id != got[31].group_id and got[32].group_size == 1
+    assert len({got[i].group_id for i in range(30)}) == 1 and got[0].group_size == 32 and got[0].n_buildings == 32
+    assert got[30].group_id != got[31].group_id and got[32].group_id == got[0].group_id
     assert 33 not in got and got[34].group_id == got[0].group_id
 
 
+def test_touching_outlines_of_all_sizes_equal_all_pairs(spark):
+    rng = random.Random(4)
+    texts = {_square(rng.uniform(0, 400), rng.uniform(0, 400), side, rng.random() < 0.3)
+             for side in (1, 1, 1, 5, 40, 300, 20_000) for _ in range(15)} | {"POINT(-111 40)"}
+    found = adjacency.shapes(spark.createDataFrame([(t,) for t in texts], "the_geom_4326 string")).cache()
+    got = {(r.src, r.dst) for r in adjacency.touching_pairs(found).collect()}
+    outlines = {r.shape_id: ([np.array(x) for x in r.rings], r.closed) for r in found.collect()}
+    expected = {(a, b) for a in outlines for b in outlines
+                if a < b and adjacency.outlines_touch(outlines[a][0], outlines[b][0], outlines[a][1], outlines[b][1])}
+    assert got == expected and len(got) > 100
+
+
 def test_survey_changes(spark):
     rows = [(1, "a_08", _square(0, 0)), (2, "a_08", _square(10, 0)), (3, "a_08", None),
             (11, "a_12", _square(0.5, 0.5)), (2, "a_12", _square(90, 0)), (4, "b_10", _square(0, 0))]
