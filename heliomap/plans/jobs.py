@@ -2,8 +2,8 @@
 
 * ``ingest_radiation_job``: series → annual site totals, written by year;
 * ``ingest_matrix_job``: yearly irradiance matrices → the same dataset, with any site fields;
-* ``multi_year_market_job``: add each year of a range, then size the ZIP market over all
-  years added so far, logging every finished year so a restarted run resumes there;
+* ``multi_year_market_job``: ingest the years of a range, then size their ZIP market,
+  logging every finished year so a restarted run resumes there;
 * ``daily_market_refresh_job``: the scheduled entry point over the configured
   years; every run leaves the same table for the same inputs.
 """
@@ -19,7 +19,6 @@ from pyspark.sql.utils import AnalysisException
 
 from ..functions.frames import stored
 from ..operators import potential, radiation
-from ..operators.rooftops import project_rooftops, rooftop_totals_by_zip
 from ..sources import matrix, sinks
 from ..sources.tables import read_table, scan_years
 
@@ -118,51 +117,46 @@ def _log_steps(spark: SparkSession, log_path: str, run_id: str, steps: list[str]
         .coalesce(1).write.mode("append").parquet(log_path)
 
 
-def _add_year(tables: dict[str, DataFrame], year: int, usable: bool, radiation_path: str, rooftops_path: str) -> None:
-    """Replace one year's radiation and the roof totals of that year's deliveries."""
-    if usable:
-        annual = radiation.ingest_radiation(tables["ghi_series"], tables["grid_sites"], tables["irradiance_files"], [year])
-        sinks.write_annual_parquet(annual, radiation_path, "replace", years=[year])
-    planes = project_rooftops(scan_years(tables["roof_planes"], [year]))
-    rooftop_totals_by_zip(planes).drop("n_planes").withColumn("delivery_year", F.lit(year)) \
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("delivery_year").parquet(rooftops_path)
+def _ingest_years(tables: dict[str, DataFrame], years: list[int], path: str, first: bool) -> None:
+    """Write the annual radiation of ``years`` in one pass over the series.
+
+    The first pass of a run replaces the whole dataset, so that years which have become
+    unusable, empty or unwanted since the last run are gone; later passes replace their years.
+    """
+    annual = radiation.ingest_radiation(tables["ghi_series"], tables["grid_sites"], tables["irradiance_files"], years)
+    annual.write.mode("overwrite").option("partitionOverwriteMode", "static" if first else "dynamic").partitionBy("year").parquet(path)
 
 
-def multi_year_market_job(spark: SparkSession, base_dir: str, out_dir: str, years,
-                          precision: int = 4, run_id: str | None = None) -> dict:
-    """Add every year of ``years`` to the market table, then size the market anew.
+def multi_year_market_job(spark: SparkSession, base_dir: str, out_dir: str, years, precision: int = 4,
+                          run_id: str | None = None, years_per_pass: int | None = None) -> dict:
+    """Ingest the radiation of ``years``, then size the ZIP market of their roof planes.
 
-    Layout below ``out_dir``: ``radiation_annual/year=…``, ``rooftops/delivery_year=…``,
-    ``market/year=…`` and the step log ``runs``.  A delivery may hold roof planes surveyed
-    in neighbouring years, so the totals are kept per delivery, and the market is built
-    from all deliveries added so far: years can be added in any order and ranges, and
-    again, with the result of one run over all of them.
+    Layout below ``out_dir``: ``radiation_annual/year=…``, ``market/year=…`` and the step log
+    ``runs``.  After every run both tables hold exactly what a run into a new folder would
+    write.  The market is computed before it replaces the earlier one, so a failed run
+    leaves that in place.
 
-    Each finished year is logged.  A run that was stopped and is started again with the
-    same ``run_id``, years and precision goes on with its first unfinished year; a new
-    ``run_id`` recomputes its years and so picks up late deliveries.
+    Finished years are logged.  A run that was stopped and is started again with the same
+    ``run_id``, years and precision goes on with its first unfinished year; a new ``run_id``
+    recomputes all years and so picks up late deliveries.  The series are read once for
+    all years, or once for every ``years_per_pass`` years, which gives a long run more points to resume at.
     """
     years = sorted({int(y) for y in years})
     run_id = run_id or uuid.uuid4().hex
     run_key = _run_key(run_id, years, precision)
-    radiation_path, rooftops_path = f"{out_dir}/radiation_annual", f"{out_dir}/rooftops"
-    market_path, log_path = f"{out_dir}/market", f"{out_dir}/runs"
+    radiation_path, market_path, log_path = f"{out_dir}/radiation_annual", f"{out_dir}/market", f"{out_dir}/runs"
     done = _read_log(spark, log_path, run_key)
     t = load_inputs(spark, base_dir)
-    usable = {int(r[0]) for r in radiation.usable_years(t["irradiance_files"], years).select("year").collect()}
-    for year in years:
-        if f"year:{year}" not in done:
-            _add_year(t, year, year in usable, radiation_path, rooftops_path)
-            _log_steps(spark, log_path, run_key, [f"year:{year}"])
+    left = [y for y in years if f"year:{y}" not in done]
+    size = years_per_pass or max(1, len(left))
+    for at in range(0, len(left), size):
+        _ingest_years(t, left[at:at + size], radiation_path, left[at] == years[0])
+        _log_steps(spark, log_path, run_key, [f"year:{y}" for y in left[at:at + size]])
     if years and "market" not in done:
-        if sinks.existing_years(spark, radiation_path):
-            annual = spark.read.parquet(radiation_path)
-        else:
-            annual = radiation.ingest_radiation(t["ghi_series"], t["grid_sites"], t["irradiance_files"], [])
-        sums = [F.sum(c).alias(c) for c in ("tot_footprint_m2", "tot_flatarea_m2", "tot_slopearea_m2")]
-        totals = spark.read.parquet(rooftops_path).groupBy("year", "zip", "city", "state").agg(*sums)
-        market = potential.market_of_totals(totals, t["zip_gazetteer"], annual, precision)
-        sinks.write_annual_parquet(market, market_path, "replace")
+        schema = radiation.ingest_radiation(t["ghi_series"], t["grid_sites"], t["irradiance_files"], []).schema
+        annual = spark.read.schema(schema).parquet(radiation_path)
+        market = stored(potential.zip_potential(scan_years(t["roof_planes"], years), t["zip_gazetteer"], annual, precision), "market-new")
+        market.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("year").parquet(market_path)
         _log_steps(spark, log_path, run_key, ["market"])
     return {"run_id": run_id, "years": years, "market_path": market_path,
             "radiation_path": radiation_path, "log_path": log_path}
@@ -175,7 +169,7 @@ def _run_key(run_id: str, years: list[int], precision: int) -> str:
 
 def daily_market_refresh_job(spark: SparkSession, base_dir: str, out_dir: str,
                              years=DEFAULT_REFRESH_YEARS, precision: int = 4,
-                             run_id: str | None = None) -> dict:
+                             run_id: str | None = None, years_per_pass: int | None = None) -> dict:
     """The scheduled daily run: ingest, then process the configured years.
 
     Runs are numbered within the UTC day.  An unfinished run of the day is resumed; after
@@ -188,4 +182,4 @@ def daily_market_refresh_job(spark: SparkSession, base_dir: str, out_dir: str,
         while "market" in _read_log(spark, f"{out_dir}/runs", _run_key(f"{day}.{number}", wanted, precision)):
             number += 1
         run_id = f"{day}.{number}"
-    return multi_year_market_job(spark, base_dir, out_dir, years, precision, run_id)
+    return multi_year_market_job(spark, base_dir, out_dir, years, precision, run_id, years_per_pass)

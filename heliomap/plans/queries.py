@@ -287,6 +287,12 @@ def _all_file_years(spark, base_dir) -> list[int]:
     return sorted(int(r[0]) for r in _t(spark, base_dir, "irradiance_files").select("year").collect())
 
 
+def _market_table(spark, path):
+    schema = "geohash string, zip string, city string, state string, country string, tot_footprint_m2 double, tot_flatarea_m2 double, " \
+             "tot_slopearea_m2 double, tot_developable_area double, solar_power double, avg_ghi double, year int"
+    return spark.read.schema(schema).parquet(path).select(*potential.MARKET_COLUMNS)
+
+
 def run_multi_year_market(spark, base_dir, year_start=None, year_end=None, precision=4):
     """The multi-year market job over every year on file (or the given range),
     written to a fresh folder and read back."""
@@ -295,14 +301,14 @@ def run_multi_year_market(spark, base_dir, year_start=None, year_end=None, preci
     end = years[-1] if year_end is None else int(year_end)
     out = new_run_dir(spark, "multi_year_market")
     result = jobs.multi_year_market_job(spark, base_dir, out, range(start, end + 1), precision)
-    return spark.read.parquet(result["market_path"]).select(*potential.MARKET_COLUMNS)
+    return _market_table(spark, result["market_path"])
 
 
 def run_daily_market_refresh(spark, base_dir, years=jobs.DEFAULT_REFRESH_YEARS, precision=4):
     """One scheduled run into a fresh market folder, read back."""
     out = new_run_dir(spark, "daily_market_refresh")
     result = jobs.daily_market_refresh_job(spark, base_dir, out, years, precision)
-    return spark.read.parquet(result["market_path"]).select(*potential.MARKET_COLUMNS)
+    return _market_table(spark, result["market_path"])
 
 
 # --- spatial --------------------------------------------------------------------

@@ -30,13 +30,28 @@ def test_multi_year_market_rerun_and_resume(spark, odd):
     assert_same_rows(rows_of_spark(got), rows_of_spark(expected), abs_=1e-6, label="market")
 
 
-def test_ranges_in_any_order_equal_one_run(spark, odd):
-    out = tempfile.mkdtemp(prefix="market-")
-    for years in (range(2009, 2012), range(2005, 2010), range(2011, 2016)):
-        path = jobs.multi_year_market_job(spark, odd, out, years)["market_path"]
-    expected = q.run_zip_potential(spark, odd)
-    got = spark.read.parquet(path).select(*expected.columns)
-    assert_same_rows(rows_of_spark(got), rows_of_spark(expected), abs_=1e-6, label="ranges")
+def test_a_changed_table_leaves_the_market_of_a_fresh_run(spark, odd):
+    """A corrected directory, a scale factor taken back and a shorter range: nothing of the earlier run stays."""
+    folder, used = tempfile.mkdtemp(prefix="tables-"), tempfile.mkdtemp(prefix="market-")
+    for name in ("zip_gazetteer", "grid_sites", "ghi_series"):
+        os.symlink(f"{odd}/{name}.parquet", f"{folder}/{name}.parquet")
+    planes, files = (spark.read.parquet(f"{odd}/{name}.parquet") for name in ("roof_planes", "irradiance_files"))
+    misfiled = planes.where("year = 2008").limit(1).withColumn("year", F.lit(2003))
+
+    def market(out, years, planes, files):
+        planes.write.mode("overwrite").parquet(f"{folder}/roof_planes.parquet")
+        files.write.mode("overwrite").parquet(f"{folder}/irradiance_files.parquet")
+        result = jobs.multi_year_market_job(spark, folder, out, years)
+        annual = spark.read.parquet(result["radiation_path"]).select("site_id", "year", "ghi")
+        return rows_of_spark(q._market_table(spark, result["market_path"])), rows_of_spark(annual)
+
+    before = market(used, range(2007, 2011), planes.union(misfiled), files)
+    assert any(r[1] == 2003 for r in before[0])
+    unusable = files.withColumn("scale_factor", F.when(F.col("year") != 2008, F.col("scale_factor")).otherwise(0.0))
+    for args in ((range(2007, 2011), planes, unusable), (range(2008, 2010), planes, unusable)):
+        for got, fresh in zip(market(used, *args), market(tempfile.mkdtemp(prefix="market-"), *args)):
+            assert_same_rows(got, fresh, abs_=1e-6)
+        assert len(fresh) < len(before[1])
 
 
 def test_second_run_of_a_day_takes_late_deliveries_and_a_stopped_run_resumes(spark, odd, monkeypatch):
@@ -50,19 +65,18 @@ def test_second_run_of_a_day_takes_late_deliveries_and_a_stopped_run_resumes(spa
     # A made-up late delivery that corrects every series to one unit a day.
     late = series.withColumn("delivered_at", F.expr("timestamp '2030-01-01'")).withColumn("ghi", F.expr("array(cast(1 as smallint))"))
     late.write.mode("append").parquet(f"{folder}/ghi_series.parquet")
-    added, add = [], jobs._add_year
+    added, ingest = [], jobs._ingest_years
 
-    def stops_at_2009(tables, year, *rest):
-        if year == 2009 and 2009 not in added:
-            added.append(year)
+    def stops_at_2009(tables, years, *rest):
+        added.extend(years)
+        if added == [2008, 2009]:
             raise RuntimeError("stopped")
-        added.append(year)
-        add(tables, year, *rest)
+        ingest(tables, years, *rest)
 
-    monkeypatch.setattr(jobs, "_add_year", stops_at_2009)
+    monkeypatch.setattr(jobs, "_ingest_years", stops_at_2009)
     with pytest.raises(RuntimeError):
-        jobs.daily_market_refresh_job(spark, folder, out, years)
-    after = energy(jobs.daily_market_refresh_job(spark, folder, out, years))
+        jobs.daily_market_refresh_job(spark, folder, out, years, years_per_pass=1)
+    after = energy(jobs.daily_market_refresh_job(spark, folder, out, years, years_per_pass=1))
     assert added == [2008, 2009, 2009]
     assert 0 < after < before / 100
 
