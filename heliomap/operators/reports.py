@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.duckdb_sql import market_cte
+from .cells import geohash_sites
+from .radiation import latest_series_deliveries, usable_years
 
 
 def filter_market(market: DataFrame, year: int | None = None, state: str | None = None,
@@ -124,6 +126,40 @@ def market_by_year_national(market: DataFrame) -> DataFrame:
         F.sum("solar_power").alias("market_size"))
 
 
+def market_cube(market: DataFrame) -> DataFrame:
+    """Market totals of every level from nation to ZIP, per year and over all years, in one pass.
+
+    ``level`` tells a subtotal from a group whose own city or ZIP is null.  ``year`` is null
+    for all years together.
+    """
+    places = [["state", "city", "zip"][:n] for n in range(4)]
+    sets = [[F.col(c) for c in (*year, *place)] for place in places for year in (["year"], [])]
+    level = F.when(F.grouping("state") == 1, "nation").when(F.grouping("city") == 1, "state").when(F.grouping("zip") == 1, "city").otherwise("zip")
+    return market.groupingSets(sets, "year", "state", "city", "zip").agg(
+        level.alias("level"), F.count("*").alias("n_rows"), F.sum("tot_developable_area").alias("tot_developable_area"),
+        F.sum("solar_power").alias("market_size")).select(
+        "level", "year", "state", "city", "zip", "n_rows", "tot_developable_area", "market_size")
+
+
+def daily_state_energy(market: DataFrame, ghi_series: DataFrame, grid_sites: DataFrame, irradiance_files: DataFrame,
+                       precision: int = 4) -> DataFrame:
+    """Each state's market spread over the days of the year: state, year, day and energy.
+
+    A cell's irradiation on a day is the mean over its sites' current series, missing days
+    counted as 0, so a year's days add up to the state's market size.  Areas are totalled
+    per state and cell before they meet the days.
+    """
+    usable = usable_years(irradiance_files).select("year", "scale_factor")
+    cells = geohash_sites(grid_sites, precision).where(F.col("geohash").isNotNull()).select("site_id", "geohash")
+    series = latest_series_deliveries(ghi_series).where(F.col("ghi").isNotNull()).join(F.broadcast(usable), "year").join(cells, "site_id")
+    counts = series.groupBy("geohash", "year").agg(F.count("*").alias("n_series"))
+    days = series.select("geohash", "year", "scale_factor", F.posexplode("ghi").alias("day", "value")).where(F.col("value").isNotNull()) \
+        .groupBy("geohash", "year", "day", "scale_factor").agg(F.sum("value").alias("value")).join(counts, ["geohash", "year"])
+    areas = market.where(F.col("solar_power").isNotNull()).groupBy("state", "geohash", "year").agg(F.sum("tot_developable_area").alias("area"))
+    energy = F.col("area") * (F.col("value") / F.col("scale_factor") / F.col("n_series")) / 1e9
+    return areas.join(days, ["geohash", "year"]).groupBy("state", "year", (F.col("day") + 1).alias("day")).agg(F.sum(energy).alias("energy"))
+
+
 def cumulative_market_by_state(market: DataFrame) -> DataFrame:
     """Running total of each state's market size over the years."""
     totals = state_year_totals(market)
@@ -228,3 +264,17 @@ g AS (SELECT year, state, count(*) AS n_rows, count(geohash) AS n_located, count
 SELECT year, state, n_rows, n_located, n_matched, area,
        CASE WHEN area <> 0 THEN coalesce(matched_area, 0) / area END AS matched_share
 FROM g"""
+
+MARKET_CUBE_SQL = _M + """
+SELECT CASE WHEN grouping(state) = 1 THEN 'nation' WHEN grouping(city) = 1 THEN 'state' WHEN grouping(zip) = 1 THEN 'city' ELSE 'zip' END AS level,
+       year, state, city, zip, count(*) AS n_rows, sum(tot_developable_area) AS tot_developable_area, sum(solar_power) AS market_size
+FROM market GROUP BY GROUPING SETS ((year), (), (year, state), (state), (year, state, city), (state, city), (year, state, city, zip), (state, city, zip))"""
+
+DAILY_STATE_ENERGY_SQL = _M + """,
+s AS (SELECT c.geohash, r.year, u.scale_factor, r.ghi FROM ranked r JOIN usable u USING (year) JOIN rad_cells c ON c.site_id = r.site_id AND c.year = r.year
+      WHERE rn = 1 AND r.ghi IS NOT NULL),
+k AS (SELECT geohash, year, count(*) AS n FROM s GROUP BY ALL),
+e AS (SELECT geohash, year, scale_factor, unnest(ghi) AS value, generate_subscripts(ghi, 1) AS day FROM s),
+d AS (SELECT geohash, year, day, sum(value) / any_value(scale_factor) AS value FROM e WHERE value IS NOT NULL GROUP BY ALL)
+SELECT state, year, day::INTEGER AS day, sum(tot_developable_area * d.value / k.n) / 1e9 AS energy
+FROM market JOIN d USING (geohash, year) JOIN k USING (geohash, year) WHERE solar_power IS NOT NULL GROUP BY ALL"""

@@ -8,7 +8,7 @@ models, streams) have no entry and are checked against brute-force versions.
 
 from __future__ import annotations
 
-from .operators import cells, daily_series, potential, quality, radiation, reports, rooftops, surveys
+from .operators import cells, daily_series, places, potential, quality, radiation, reports, rooftops, surveys
 
 ORACLE_SQL: dict[str, str] = {
     "ingest_radiation": radiation.INGEST_RADIATION_SQL,
@@ -45,5 +45,8 @@ ORACLE_SQL: dict[str, str] = {
     "cumulative_market_by_state": reports.CUMULATIVE_MARKET_BY_STATE_SQL,
     "current_market": surveys.CURRENT_MARKET_SQL,
     "typical_solar_year": daily_series.TYPICAL_SOLAR_YEAR_SQL,
+    "market_cube": reports.MARKET_CUBE_SQL,
+    "daily_state_energy": reports.DAILY_STATE_ENERGY_SQL,
+    "city_spelling_groups": places.CITY_SPELLING_GROUPS_SQL,
     "zip_match_coverage": reports.ZIP_MATCH_COVERAGE_SQL,
 }

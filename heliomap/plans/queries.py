@@ -522,3 +522,40 @@ def run_tilted_roof_potential(spark, base_dir, precision=4):
     from ..operators import tilt
     return tilt.tilted_roof_potential(_t(spark, base_dir, "roof_planes"), _t(spark, base_dir, "zip_gazetteer"),
                                       potential.cell_means(annual_radiation(spark, base_dir), precision), precision)
+
+
+# --- history, overlaps, places and distant sites --------------------------------------
+
+def run_market_as_of(spark, base_dir, precision=4):
+    from ..operators import history
+    known = history.cell_history(*(_t(spark, base_dir, n) for n in ("ghi_series", "grid_sites", "irradiance_files")), precision)
+    return history.market_as_of(market(spark, base_dir, precision), known)
+
+
+def run_overlap_free_roof_area(spark, base_dir):
+    from ..operators import overlap
+    return overlap.overlap_free_roof_area(read_outlines(spark, base_dir))
+
+
+def run_nearest_sites_any_distance(spark, base_dir, k=5):
+    from ..operators import nearest
+    return nearest.nearest_sites_any_distance(_t(spark, base_dir, "zip_gazetteer"), annual_radiation(spark, base_dir), k)
+
+
+def run_ghi_kriging_by_zip(spark, base_dir):
+    from ..operators import nearest
+    return nearest.ghi_kriging_by_zip(_t(spark, base_dir, "zip_gazetteer"), annual_radiation(spark, base_dir))
+
+
+def run_city_spelling_groups(spark, base_dir, max_distance=2):
+    from ..operators import places
+    return places.city_spelling_groups(_t(spark, base_dir, "roof_planes"), _t(spark, base_dir, "zip_gazetteer"), max_distance)
+
+
+def run_market_cube(spark, base_dir, precision=4):
+    return reports.market_cube(market(spark, base_dir, precision))
+
+
+def run_daily_state_energy(spark, base_dir, precision=4):
+    return reports.daily_state_energy(market(spark, base_dir, precision), *(_t(spark, base_dir, n) for n in (
+        "ghi_series", "grid_sites", "irradiance_files")), precision)

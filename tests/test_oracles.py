@@ -43,6 +43,9 @@ QUERIES = {
     "cumulative_market_by_state": q.run_cumulative_market_by_state,
     "current_market": q.run_current_market,
     "typical_solar_year": q.run_typical_solar_year,
+    "market_cube": q.run_market_cube,
+    "daily_state_energy": q.run_daily_state_energy,
+    "city_spelling_groups": q.run_city_spelling_groups,
     "zip_match_coverage": q.run_zip_match_coverage,
 }
 
