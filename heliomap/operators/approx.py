@@ -1,6 +1,6 @@
 """Approximate aggregates with stated error bounds, for cheap passes over all rows.
 
-* distinct buildings per city: HyperLogLog++ (``approx_count_distinct``);
+* distinct buildings per city: mergeable distinct-count sketches, exact for small cities;
 * quantiles: Greenwald-Khanna sketches (``percentile_approx``), rank error at most
   n / accuracy;
 * heavy ZIPs: a mergeable sketch of frequent items (``approx_top_k``);
@@ -14,16 +14,19 @@ from pyspark.sql import functions as F
 
 from ..functions.zipcodes import zip5
 
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+# Binary logarithm of the buckets of a distinct-count sketch: 14 keep the relative standard deviation below 1%.
+SKETCH_BITS = 14
 # Accuracy of the quantile sketch: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10000
 
 
-def approx_buildings_by_city(roof_planes: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct buildings and exact plane count per raw (state, city)."""
+def approx_buildings_by_city(roof_planes: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFrame:
+    """Estimated distinct buildings and exact plane count per raw (state, city).
+
+    A sketch stores its first values as they are, so small cities are counted exactly.
+    """
     return roof_planes.groupBy("state", "city").agg(
-        F.approx_count_distinct("bldg_fid", rsd).cast("double").alias("approx_buildings"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("bldg_fid", sketch_bits)).cast("double").alias("approx_buildings"),
         F.count("*").cast("long").alias("n_planes"))
 
 

@@ -21,21 +21,22 @@ GROUND_REFLECTION = 0.2
 def tilted_roof_potential(roof_planes: DataFrame, zip_gazetteer: DataFrame, means: DataFrame, precision: int = 4) -> DataFrame:
     """Energy per year and normalized ZIP with (``tilted_power``) and without (``level_power``) tilt.
 
-    ``means`` holds geohash, year and avg_ghi.  The light on a plane is a sum of terms in its
-    area, the area's horizontal part and its southward part, so that planes are totalled
-    before ZIPs are located: the latitude then applies to the totals.  A plane without a known
-    slope counts as level, one without a known aspect as facing east or west.
+    ``means`` holds geohash, year and avg_ghi.  Planes of a ZIP with the same slope and aspect
+    are totalled before ZIPs are located.  A plane that faces away from the noon sun gets no
+    direct light.  One without a known slope counts as level, one without a known aspect as
+    facing east or west.
     """
-    known = lambda c: F.coalesce(F.when(~F.isnan(c), F.radians(c)), F.lit(0.0))
+    known = lambda c: F.when(~F.isnan(c), F.radians(c))
     area, flat = F.coalesce("slopearea_m2", F.lit(0.0)), F.coalesce("flatarea_m2", F.lit(0.0))
-    south = F.coalesce(F.when(~F.isnan("aspect"), -F.cos(F.radians("aspect"))), F.lit(0.0))
-    totals = roof_planes.groupBy("year", zip5(F.col("zip")).alias("zip")).agg(
-        F.sum(flat).alias("flat"), F.sum(area).alias("sloped"), F.sum(area * F.cos(known("slope"))).alias("horizontal"),
-        F.sum(area * F.sin(known("slope")) * south).alias("southward"))
-    located = locate_zips(totals, zip_gazetteer, precision).join(means, ["geohash", "year"], "left")
-    direct = F.col("horizontal") + F.tan(F.radians("zip_latitude")) * F.col("southward")
-    sky, ground = (F.col("sloped") + F.col("horizontal")) / 2, (F.col("sloped") - F.col("horizontal")) / 2
-    lit = F.col("flat") + (1 - DIFFUSE_SHARE) * direct + DIFFUSE_SHARE * sky + GROUND_REFLECTION * ground
-    return located.select(F.col("year").cast("int").alias("year"), "zip5", (F.col("flat") + F.col("sloped")).alias("dev_area"),
-                          "avg_ghi", solar_power(F.col("flat") + F.col("sloped"), "avg_ghi").alias("level_power"),
-                          solar_power(lit, "avg_ghi").alias("tilted_power"))
+    alike = roof_planes.groupBy("year", zip5(F.col("zip")).alias("zip"), F.coalesce(known("slope"), F.lit(0.0)).alias("slope"),
+                                F.coalesce(-F.cos(known("aspect")), F.lit(0.0)).alias("south")).agg(
+        F.sum(flat).alias("flat"), F.sum(area).alias("sloped"))
+    located = locate_zips(alike, zip_gazetteer, precision)
+    level = F.cos("slope")
+    direct = F.greatest(level + F.tan(F.radians("zip_latitude")) * F.sin("slope") * F.col("south"), F.lit(0.0))
+    share = (1 - DIFFUSE_SHARE) * direct + DIFFUSE_SHARE * (1 + level) / 2 + GROUND_REFLECTION * (1 - level) / 2
+    totals = located.groupBy("year", "zip5", "geohash").agg(
+        F.sum(F.col("flat") + F.col("sloped")).alias("dev_area"), F.sum(F.col("flat") + F.col("sloped") * share).alias("lit"))
+    return totals.join(means, ["geohash", "year"], "left").select(
+        F.col("year").cast("int").alias("year"), "zip5", "dev_area", "avg_ghi", solar_power("dev_area", "avg_ghi").alias("level_power"),
+        solar_power("lit", "avg_ghi").alias("tilted_power"))

@@ -99,6 +99,12 @@ def test_approx_buildings_within_five_percent(spark, sf001):
         assert abs(r.approx_buildings - r.e) <= 0.05 * r.e
 
 
+def test_small_cities_are_within_five_percent(spark):
+    planes = spark.range(20_000 * 19).selectExpr("'S' as state", "cast(id % 20000 as string) as city", "id * 7919 as bldg_fid")
+    found = approx.approx_buildings_by_city(planes).agg(F.min("approx_buildings"), F.max("approx_buildings"), F.count("*")).first()
+    assert 19 * 0.95 <= found[0] <= found[1] <= 19 * 1.05 and found[2] == 20_000
+
+
 def test_heavy_zips_bounds(spark, sf001):
     from heliomap.functions.zipcodes import zip5
     z = spark.read.parquet(os.path.join(sf001, "roof_planes.parquet")).select(zip5(F.col("zip")).alias("z")) \

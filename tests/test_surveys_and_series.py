@@ -150,13 +150,16 @@ def test_repaired_series_equals_search_over_all_sites(spark):
 
 
 def test_tilt(spark):
-    rows = [(slope, aspect) for slope in (0.0, 30.0) for aspect in (0.0, 90.0, 180.0)]
+    rows = [(slope, aspect) for slope in (0.0, 30.0, 80.0) for aspect in (0.0, 90.0, 180.0)]
     base = _planes(spark, [(1, "a_08", None)]).drop("slope", "aspect", "zip", "slopearea_m2", "flatarea_m2")
     planes = base.join(spark.createDataFrame([(s, a, f"{10000 + i}", 100.0, 0.0) for i, (s, a) in enumerate(rows)],
                                              "slope double, aspect double, zip string, slopearea_m2 double, flatarea_m2 double"), how="cross")
-    gazetteer = spark.createDataFrame([(f"{10000 + i}", 40.0, -100.0) for i in range(6)], "zip string, latitude double, longitude double")
+    gazetteer = spark.createDataFrame([(f"{10000 + i}", 40.0, -100.0) for i in range(9)], "zip string, latitude double, longitude double")
     means = cells.locate_zips(planes, gazetteer).select("geohash", "year", F.lit(1e9).alias("avg_ghi")).distinct()
     got = {rows[int(r.zip5) - 10000]: r for r in tilt.tilted_roof_potential(planes, gazetteer, means).collect()}
     assert all(r.level_power == pytest.approx(100) for r in got.values())
     assert got[0.0, 180.0].tilted_power == pytest.approx(100)
     assert got[30.0, 180.0].tilted_power > 110 > 95 > got[30.0, 90.0].tilted_power > got[30.0, 0.0].tilted_power > 30
+    # A steep roof that faces north has diffuse and reflected light only.
+    sky = (1 + np.cos(np.radians(80))) / 2
+    assert got[80.0, 0.0].tilted_power == pytest.approx(100 * (tilt.DIFFUSE_SHARE * sky + tilt.GROUND_REFLECTION * (1 - sky)))
