@@ -9,6 +9,7 @@ models, streams) have no entry and are checked against brute-force versions.
 from __future__ import annotations
 
 from .operators import cells, daily_series, places, potential, quality, radiation, reports, rooftops, surveys
+from .streaming import overdue
 
 ORACLE_SQL: dict[str, str] = {
     "ingest_radiation": radiation.INGEST_RADIATION_SQL,
@@ -48,5 +49,6 @@ ORACLE_SQL: dict[str, str] = {
     "market_cube": reports.MARKET_CUBE_SQL,
     "daily_state_energy": reports.DAILY_STATE_ENERGY_SQL,
     "city_spelling_groups": places.CITY_SPELLING_GROUPS_SQL,
+    "overdue_deliveries": overdue.OVERDUE_DELIVERIES_SQL,
     "zip_match_coverage": reports.ZIP_MATCH_COVERAGE_SQL,
 }

@@ -559,3 +559,8 @@ def run_market_cube(spark, base_dir, precision=4):
 def run_daily_state_energy(spark, base_dir, precision=4):
     return reports.daily_state_energy(market(spark, base_dir, precision), *(_t(spark, base_dir, n) for n in (
         "ghi_series", "grid_sites", "irradiance_files")), precision)
+
+
+def run_overdue_deliveries(spark, base_dir):
+    from ..streaming import overdue
+    return overdue.overdue_deliveries(spark, _stream_of(spark, base_dir, "ghi_series"), new_run_dir(spark, "overdue_deliveries"))

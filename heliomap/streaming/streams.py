@@ -71,6 +71,8 @@ def current_rows(spark: SparkSession, table_path: str, key: list[str]) -> DataFr
     """
     log, snapshots = spark.read.parquet(table_path), _snapshots(spark, table_path)
     last = log.agg(F.max("batch")).first()[0]
+    if last is None:  # no batch has had a row yet
+        return log.drop("batch")
     if snapshots is not None:
         upto = snapshots.agg(F.max("batch")).first()[0]
         if upto == last:

@@ -46,6 +46,7 @@ QUERIES = {
     "market_cube": q.run_market_cube,
     "daily_state_energy": q.run_daily_state_energy,
     "city_spelling_groups": q.run_city_spelling_groups,
+    "overdue_deliveries": q.run_overdue_deliveries,
     "zip_match_coverage": q.run_zip_match_coverage,
 }
 
