@@ -564,3 +564,17 @@ def run_daily_state_energy(spark, base_dir, precision=4):
 def run_overdue_deliveries(spark, base_dir):
     from ..streaming import overdue
     return overdue.overdue_deliveries(spark, _stream_of(spark, base_dir, "ghi_series"), new_run_dir(spark, "overdue_deliveries"))
+
+
+def _series_tables(spark, base_dir):
+    return [_t(spark, base_dir, n) for n in ("ghi_series", "grid_sites", "irradiance_files")]
+
+
+def run_irradiance_change_points(spark, base_dir):
+    from ..operators import patterns
+    return patterns.irradiance_change_points(*_series_tables(spark, base_dir))
+
+
+def run_irradiance_modes(spark, base_dir, k=4):
+    from ..operators import patterns
+    return patterns.irradiance_modes(*_series_tables(spark, base_dir), k)
