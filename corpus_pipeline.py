@@ -3,8 +3,7 @@
 Five stages, each a function of (session, documents, tables folder) that returns the next
 stage's documents: drop toxic documents, keep one of each group of near-duplicates, replace
 personal data, mix the sources to their target weights, and pack the rest into sequences.
-Every stage is written as Parquet and read again, so a run can be inspected or resumed
-between stages.
+Every stage is written as Parquet and read again, so what each one kept can be inspected.
 """
 
 from __future__ import annotations
