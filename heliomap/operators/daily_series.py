@@ -11,6 +11,8 @@ from .spatial import DEFAULT_RADIUS_MILES, radius_pairs
 
 # Distances between distributions closer than this count as equal.
 EQUAL_DISTANCE = 1e-9
+# So many nearest sites are asked at first for missing days.
+FIRST_ASKED = 4
 
 
 def newest_series(ghi_series: DataFrame, grid_sites: DataFrame, irradiance_files: DataFrame) -> DataFrame:
@@ -43,6 +45,34 @@ def typical_solar_year(ghi_series: DataFrame, grid_sites: DataFrame, irradiance_
         .select("site_id", "month", "day", F.col("source_year").cast("int").alias("source_year"), "ghi")
 
 
+def _nearest_readings(gaps: DataFrame, series: DataFrame, sites: DataFrame, radius_miles: float) -> DataFrame:
+    """Readings for missing days from the nearest site that has one: site_id, year, days of (day, value).
+
+    The nearest sites are asked first and farther ones only for days that are still missing, so
+    few series travel.  Each time four times as many sites are asked, until no gap or site is left.
+    """
+    near = Window.partitionBy("site_id").orderBy("distance_miles", "other")
+    pairs = radius_pairs(sites, ["site_id"], sites.withColumnRenamed("site_id", "other"), ["other"], radius_miles) \
+        .where(F.col("site_id") != F.col("other")).join(gaps.select("site_id").distinct(), "site_id", "left_semi")
+    ranked = stored(pairs.select("site_id", "other", F.row_number().over(near).alias("rank")), "near-sites")
+    last, asked, more = ranked.agg(F.max("rank")).first()[0] or 0, 0, FIRST_ASKED
+    lenders = series.select(F.col("site_id").alias("other"), "year", "ghi")
+    found = gaps.select("site_id", "year", F.array().cast("array<struct<day:int,value:int>>").alias("days")).where("false")
+    while asked < last and not gaps.isEmpty():
+        readings = F.filter(F.transform("missing", lambda day: F.struct(day.alias("day"), F.get("ghi", day).cast("int").alias("value"))),
+                            lambda x: x["value"].isNotNull())
+        best = gaps.join(ranked.where(F.col("rank").between(asked + 1, asked + more)), "site_id").join(lenders, ["other", "year"]) \
+            .select("site_id", "year", "rank", F.explode(readings).alias("o")) \
+            .groupBy("site_id", "year", "o.day").agg(F.min_by("o.value", "rank").alias("value"))
+        new = stored(best.groupBy("site_id", "year").agg(F.collect_list(F.struct("day", "value")).alias("days")), "filled-days")
+        found = found.union(new)
+        left = F.when(F.col("days").isNull(), F.col("missing")).otherwise(F.array_except("missing", "days.day"))
+        gaps = stored(gaps.join(new, ["site_id", "year"], "left").select("site_id", "year", left.alias("missing"))
+                      .where(F.size("missing") > 0), "open-days")
+        asked, more = asked + more, more * 4
+    return found
+
+
 def repaired_series(ghi_series: DataFrame, grid_sites: DataFrame, irradiance_files: DataFrame,
                     radius_miles: float = DEFAULT_RADIUS_MILES) -> DataFrame:
     """Every series with its missing days taken from the nearest site that has a reading.
@@ -56,15 +86,9 @@ def repaired_series(ghi_series: DataFrame, grid_sites: DataFrame, irradiance_fil
     series = stored(newest_series(ghi_series, grid_sites, irradiance_files).withColumn("ghi", F.transform(steps, usable))
                     .withColumn("missing", F.filter(steps, lambda day: F.get("ghi", day).isNull())), "series-days")
     sites = grid_sites.select("site_id", "latitude", "longitude")
-    pairs = radius_pairs(sites, ["site_id"], sites.withColumnRenamed("site_id", "other"), ["other"], radius_miles) \
-        .where(F.col("site_id") != F.col("other"))
     gaps = series.where(F.size("missing") > 0).select("site_id", "year", "missing")
-    lenders = series.select(F.col("site_id").alias("other"), "year", "ghi")
-    offers = gaps.join(pairs, "site_id").join(lenders, ["other", "year"]).select(
-        "site_id", "year", "distance_miles", "other", F.explode(F.filter(F.transform("missing", lambda day: F.struct(
-            day.alias("day"), F.get("ghi", day).alias("value"))), lambda x: x["value"].isNotNull())).alias("o"))
-    filled = offers.groupBy("site_id", "year", "o.day").agg(F.min(F.struct("distance_miles", "other", "o.value")).alias("best")) \
-        .groupBy("site_id", "year").agg(F.map_from_entries(F.collect_list(F.struct("day", "best.value"))).alias("filled"))
+    filled = _nearest_readings(gaps, series, sites, radius_miles).groupBy("site_id", "year").agg(
+        F.map_from_entries(F.flatten(F.collect_list("days"))).alias("filled"))
     value = F.transform("ghi", lambda x, day: F.coalesce(x, F.try_element_at("filled", day)))
     return series.join(filled, ["site_id", "year"], "left").select(
         "site_id", F.col("year").cast("int").alias("year"), "scale_factor", F.size("missing").alias("n_missing"),

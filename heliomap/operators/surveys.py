@@ -28,8 +28,8 @@ def current_market(roof_planes: DataFrame, zip_gazetteer: DataFrame, radiation:
     Surveys are chosen first, so that rows of older ones need no comparison.
     Exactly repeated rows count once.  Areas are totalled before ZIPs are located.
     """
-    newest = survey_order(roof_planes).where(F.col("newer").isNull()).select("source_dir", "survey")
-    planes = dedupe_roof_planes(roof_planes.join(newest, "source_dir"))
+    newest = survey_order(roof_planes).where(F.col("newer").isNull()).select("source_dir")
+    planes = dedupe_roof_planes(roof_planes.join(newest, "source_dir", "left_semi")).withColumn("survey", directory_year("source_dir"))
     totals = planes.groupBy(zip5(F.col("zip")).alias("zip")).agg(
         F.min("survey").alias("first_survey"), F.max("survey").alias("last_survey"), F.count("*").alias("n_planes"),
         (F.sum("flatarea_m2") + F.sum("slopearea_m2")).alias("dev_area"))

@@ -561,6 +561,11 @@ def run_daily_state_energy(spark, base_dir, precision=4):
         "ghi_series", "grid_sites", "irradiance_files")), precision)
 
 
+def run_sales_territories(spark, base_dir, precision=4, n=100):
+    from ..operators import territories
+    return territories.sales_territories(run_current_market(spark, base_dir, precision), precision, n)
+
+
 def run_overdue_deliveries(spark, base_dir):
     from ..streaming import overdue
     return overdue.overdue_deliveries(spark, _stream_of(spark, base_dir, "ghi_series"), new_run_dir(spark, "overdue_deliveries"))
