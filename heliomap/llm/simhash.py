@@ -7,6 +7,10 @@ Each half is indexed 32 times, every time with another bit left out, so two halv
 differ in one bit or none share a variant.  Variants are joined on equality and every
 match is verified on the full fingerprint.  Equal fingerprints are one node throughout,
 so copies of a text never form pairs.
+
+Texts from one template can share a half and differ widely in the other.  Where a half is that
+common, its variants are split by the other half in the same way: of its two quarters, one
+again differs by at most one bit.
 """
 
 from __future__ import annotations
@@ -20,12 +24,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
-from ..functions.frames import stored
+from ..functions.frames import small_side, stored
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
 SEED = 42
 HALF = 32
+QUARTER = 16
+DENSE_HALF = 500  # a half that more fingerprints share has its variants split further
 _SUM_BLOCK = 255  # so many bits add up in one byte
 
 
@@ -62,16 +68,39 @@ def fingerprint_column(text: Column, width: int = SHINGLE_WORDS) -> Column:
     return F.pandas_udf(hashed, "long")(text)
 
 
-def deletion_variants(fingerprints: DataFrame) -> DataFrame:
-    """64 rows (variant, fp) per fingerprint: each half without each of its bits.
+def deletion_variants(fingerprints: DataFrame, *others: str) -> DataFrame:
+    """64 rows (variant, fp) per fingerprint: each half without each of its bits.  Named other columns stay.
 
     The variant holds the left-out bit's number above the half's other bits.
     """
-    low = F.col("fp").bitwiseAND(F.lit((1 << HALF) - 1))
-    halves = low, F.shiftrightunsigned("fp", HALF)
     variants = [half.bitwiseAND(F.lit(~(1 << bit))).bitwiseOR(F.lit((side * HALF + bit) << HALF))
-                for side, half in enumerate(halves) for bit in range(HALF)]
-    return fingerprints.select(F.explode(F.array(*variants)).alias("variant"), "fp")
+                for side, half in enumerate(_halves()) for bit in range(HALF)]
+    return fingerprints.select(F.explode(F.array(*variants)).alias("variant"), "fp", *others)
+
+
+def _halves() -> tuple[Column, Column]:
+    return F.col("fp").bitwiseAND(F.lit((1 << HALF) - 1)), F.shiftrightunsigned("fp", HALF)
+
+
+def _common_variants(fingerprints: DataFrame) -> DataFrame:
+    """The variants of every half that more than DENSE_HALF fingerprints share."""
+    low, high = _halves()
+    side = F.explode(F.array(F.struct(F.lit(0).alias("side"), low.alias("half")), F.struct(F.lit(1).alias("side"), high.alias("half"))))
+    common = fingerprints.select(side.alias("h")).groupBy("h.side", "h.half").count().where(F.col("count") > DENSE_HALF)
+    whole = F.when(F.col("side") == 0, F.col("half")).otherwise(F.shiftleft("half", HALF)).alias("fp")
+    variants = deletion_variants(common.select(whole, "side"), "side")
+    return variants.where(F.shiftright("variant", HALF + 5) == F.col("side")).select("variant").distinct()
+
+
+def _split_common(variants: DataFrame, common: DataFrame) -> DataFrame:
+    """Add ``part``: 0 for ordinary variants; common ones get a row for each variant of the other half's quarters."""
+    low, high = _halves()
+    other = F.when(F.shiftright("variant", HALF + 5) == 0, high).otherwise(low)
+    quarters = other.bitwiseAND(F.lit((1 << QUARTER) - 1)), F.shiftright(other, QUARTER)
+    parts = [quarter.bitwiseAND(F.lit(~(1 << bit))).bitwiseOR(F.lit((1 + side * QUARTER + bit) << QUARTER))
+             for side, quarter in enumerate(quarters) for bit in range(QUARTER)]
+    marked = variants.join(small_side(common.withColumn("common", F.lit(True))), "variant", "left")
+    return marked.select("variant", "fp", F.explode(F.when(F.col("common"), F.array(*parts)).otherwise(F.array(F.lit(0).cast("long")))).alias("part"))
 
 
 def fingerprint_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
@@ -81,8 +110,11 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Data
     """
     if not 0 <= max_bits <= 3:
         raise ValueError("two halves with one free bit cover at most three differing bits")
-    variants = deletion_variants(fingerprints)
-    a, b = variants.toDF("variant", "src"), variants.toDF("variant", "dst")
+    variants, keys = deletion_variants(fingerprints), ["variant"]
+    common = stored(_common_variants(fingerprints), "common-halves")
+    if not common.isEmpty():
+        variants, keys = _split_common(variants, common), ["variant", "part"]
+    a, b = variants.withColumnRenamed("fp", "src"), variants.withColumnRenamed("fp", "dst")
     differing = F.col("src").bitwiseXOR(F.col("dst"))
     # A pair meets in one variant of a half that differs in one bit, and in all 32 of a half
     # that is equal, of which only the first counts.
@@ -91,7 +123,7 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Data
              else shiftrightunsigned(src ^ dst, 32) end
         in (shiftleft(1L, cast(shiftright(variant, 32) & 31 as int)),
             if(shiftright(variant, 32) & 31 = 0, 0L, -1L))""")
-    return a.join(b, "variant").where((F.col("src") < F.col("dst")) & (F.bit_count(differing) <= max_bits) & within) \
+    return a.join(b, keys).where((F.col("src") < F.col("dst")) & (F.bit_count(differing) <= max_bits) & within) \
         .select("src", "dst").distinct()
 
 

@@ -106,14 +106,23 @@ def token_scores(rows: list[tuple[str, int]], toll: float = 0.05, deviations: fl
     times.  ``prior`` is the Dirichlet prior's pseudo-count for presence and for absence.
     The score is the lower end of the log-odds' credible interval (``deviations``
     standard deviations down), so that chance finds in few texts weigh little; tokens whose
-    log-odds stay below ``min_odds`` are ordinary words and have none.
+    log-odds stay below ``min_odds`` are ordinary words and have none.  Neither has a shortest stem
+    that finds no more toxic texts than one of its longer forms, as it would only add false alarms.
     """
     seen: dict[int, Counter] = {0: Counter(), 1: Counter()}
     for text, label in rows:
         seen[label].update({t for w in set(TOKEN.findall(text.lower())) for t in tokens_of(w)})
     sizes = Counter(y for _, y in rows)
+    own_words = {w for text, label in rows if label for w in TOKEN.findall(text.lower())}
+    longer: dict[str, int] = {}
+    for token, y in seen[1].items():
+        if len(token) > STEM_LENGTHS[0]:
+            stem = token[:STEM_LENGTHS[0]]
+            longer[stem] = max(y, longer.get(stem, 0))
     scores = {}
     for token, y in seen[1].items():
+        if token not in own_words and y == longer.get(token):
+            continue
         z = seen[0][token]
         cells = y + prior, sizes[1] - y + prior, z + prior, sizes[0] - z + prior
         odds = math.log(cells[0] / cells[1]) - math.log(cells[2] / cells[3])
