@@ -100,22 +100,23 @@ def _restyled(value: Column, digest: Column) -> Column:
 
     Hexadecimal values stay hexadecimal, and letters stay in their script.
     """
-    hexadecimal = value.rlike("^[0-9a-f]{8,}$") | value.rlike(f"^(?:{ADDRESS_6})$")
+    n_letters = F.when(value.rlike("^[0-9a-f]{8,}$") | value.rlike(f"^(?:{ADDRESS_6})$"), 6).otherwise(26)
 
-    def letter(c: Column, n: Column) -> Column:
-        latin = F.chr(F.lit(97) + F.pmod(n, F.when(hexadecimal, 6).otherwise(26)))
+    def letter(c: Column, n: Column, letters: Column) -> Column:
+        latin = F.chr(F.lit(97) + F.pmod(n, letters))
         cyrillic = F.substring(F.lit("абвгдежзиклмнопрстуфхцчшщэюя"), F.pmod(n, F.lit(28)) + 1, F.lit(1))
         new = F.when(c.rlike(r"\p{IsCyrillic}"), cyrillic).otherwise(latin)
         return F.when(c.rlike(r"\p{Lu}"), F.upper(new)).otherwise(new)
 
-    def step(state: Column, c: Column) -> Column:
+    def step(state: Column, c: Column, letters: Column) -> Column:
         n = _number(digest, state["place"])
-        new = F.when(c.rlike("[0-9]"), F.pmod(n, F.lit(10)).cast("string")).when(c.rlike(r"\p{L}"), letter(c, n))
+        new = F.when(c.rlike("[0-9]"), F.pmod(n, F.lit(10)).cast("string")).when(c.rlike(r"\p{L}"), letter(c, n, letters))
         return F.struct(F.concat(F.coalesce(new, c), state["done"]).alias("done"),
                         (state["place"] + F.when(new.isNull(), 0).otherwise(1)).alias("place"))
 
     start = F.struct(F.lit("").alias("done"), F.lit(0).alias("place"))
-    return F.aggregate(F.split(F.reverse(value), ""), start, step, lambda state: state["done"])
+    return bind(n_letters, lambda letters: F.aggregate(
+        F.split(F.reverse(value), ""), start, lambda state, c: step(state, c, letters), lambda state: state["done"]))
 
 
 def _valid_card(number: Column) -> Column:
