@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
-from ..functions.frames import small_side, stored
+from ..functions.frames import join_side, small_side, stored
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -123,7 +123,8 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Data
              else shiftrightunsigned(src ^ dst, 32) end
         in (shiftleft(1L, cast(shiftright(variant, 32) & 31 as int)),
             if(shiftright(variant, 32) & 31 = 0, 0L, -1L))""")
-    return a.join(b, keys).where((F.col("src") < F.col("dst")) & (F.bit_count(differing) <= max_bits) & within) \
+    # 64 variants a fingerprint are too many to send to every executor.
+    return a.join(b.hint("merge"), keys).where((F.col("src") < F.col("dst")) & (F.bit_count(differing) <= max_bits) & within) \
         .select("src", "dst").distinct()
 
 
@@ -137,12 +138,13 @@ def near_duplicate_groups(documents: DataFrame, width: int = SHINGLE_WORDS, max_
     """
     marked = stored(documents.select("doc_id", F.xxhash64("text").alias("text_hash"),
                                      fingerprint_column(F.col("text"), width).alias("fp")), "simhash")
-    nodes = marked.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
+    nodes = stored(marked.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "fingerprints")
+    n_nodes = nodes.count()
     labels = connected_components(nodes.select(F.col("fp").alias("id")), fingerprint_links(nodes.select("fp"), max_bits))
-    named = nodes.join(labels.withColumnRenamed("id", "fp"), "fp")
+    named = nodes.join(join_side(labels.withColumnRenamed("id", "fp"), n_nodes), "fp")
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    ids = named.join(smallest, "component").select("fp", "component_id")
-    return marked.join(ids, "fp").select("doc_id", "text_hash", "fp", "component_id")
+    ids = named.join(join_side(smallest, n_nodes), "component").select("fp", "component_id")
+    return marked.join(join_side(ids, n_nodes), "fp").select("doc_id", "text_hash", "fp", "component_id")
 
 
 def drop_near_duplicates(documents: DataFrame, width: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:

@@ -18,21 +18,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.frames import stored
+from ..functions.frames import join_side, stored
 
 
-def _large_step(edges: DataFrame) -> DataFrame:
+def _large_step(edges: DataFrame, n_edges: int) -> DataFrame:
     """Link the larger neighbours of every vertex to its smallest known vertex."""
     both = edges.union(edges.select(F.col("lo").alias("hi"), F.col("hi").alias("lo"))).toDF("node", "near")
     least = both.groupBy("node").agg(F.min("near").alias("m")).select("node", F.least("node", "m").alias("m"))
-    return both.where(F.col("near") > F.col("node")).join(least, "node") \
+    return both.where(F.col("near") > F.col("node")).join(join_side(least, 2 * n_edges), "node") \
         .select(F.col("near").alias("hi"), F.col("m").alias("lo")).distinct()
 
 
-def _small_step(edges: DataFrame) -> DataFrame:
+def _small_step(edges: DataFrame, n_edges: int) -> DataFrame:
     """Link every vertex and its smaller neighbours to the smallest of them."""
     least = edges.groupBy("hi").agg(F.min("lo").alias("m"))
-    moved = edges.join(least, "hi").where(F.col("lo") != F.col("m")).select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
+    moved = edges.join(join_side(least, n_edges), "hi").where(F.col("lo") != F.col("m")).select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
     return moved.union(least.select("hi", F.col("m").alias("lo"))).distinct()
 
 
@@ -54,9 +54,10 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     state = stored(edges.where(F.col("src") != F.col("dst")).select(
         F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo")).distinct(), "component-edges")
     while not _are_stars(state):
-        state = stored(_small_step(_large_step(state)), "component-edges")
+        n_edges = state.count()  # no step adds edges
+        state = stored(_small_step(_large_step(state, n_edges), n_edges), "component-edges")
     roots = state.select(F.col("hi").alias("id"), F.col("lo").alias("root"))
-    return vertices.select("id").distinct().join(roots, "id", "left") \
+    return vertices.select("id").distinct().join(join_side(roots, state.count()), "id", "left") \
         .select("id", F.coalesce("root", "id").alias("component"))
 
 
