@@ -161,4 +161,4 @@ def drop_near_duplicates(documents: DataFrame, width: int = SHINGLE_WORDS, max_b
         .agg(F.first("doc_id").alias("doc_id"), F.min("text_hash").alias("text_hash")).select(row_key.alias(key))
     rows = documents.withColumn("_simhash_text", F.xxhash64("text")).withColumn(
         key, F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("null")), F.col("_simhash_text").cast("string")))
-    return rows.join(kept, key).dropDuplicates([key]).select(*documents.columns)
+    return rows.join(small_side(stored(kept, "kept-documents")), key).dropDuplicates([key]).select(*documents.columns)
