@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from calendar import isleap as _is_leap
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from .radiation import latest_series_deliveries, usable_years
 
 _TIE = 1e-10
+BLOCK = 16  # positions whose costs are computed together
 DAYS = 365  # of a year without 29 February
 
 
@@ -27,47 +29,68 @@ def current_series(ghi_series: DataFrame, grid_sites: DataFrame, irradiance_file
 def segment_starts(values: np.ndarray, penalty: float) -> list[int]:
     """Where the segments begin that minimize squared deviations from their means plus a penalty each.
 
-    The best cost up to every position builds on those before it.  A start that is already
-    worse than a cut at the present position can never win later and is dropped, which keeps
-    the search exact and short.  Equal costs go to fewer segments.
+    The best cost up to every position builds on those before it.  Against a cut at a later position, a start
+    can only win with a segment mean in some range, whatever follows.  Every start keeps the
+    range that later positions leave it, and is dropped when that is empty, which keeps the search exact
+    and short.  Equal costs go to fewer segments.
     """
     x = values - values.mean()
-    sums, squares = np.concatenate([[0], np.cumsum(x)]), np.concatenate([[0], np.cumsum(x * x)])
-    best, pieces, last = np.zeros(len(x) + 1), np.zeros(len(x) + 1, int), np.zeros(len(x) + 1, int)
-    starts = np.array([0])
-    for end in range(1, len(x) + 1):
-        inner = best[starts] + squares[end] - squares[starts] - (sums[end] - sums[starts]) ** 2 / (end - starts)
-        least = inner.min()
-        near = starts[inner <= least + _TIE]
-        last[end] = near[np.argmin(pieces[near])]
-        best[end], pieces[end] = least + penalty, pieces[last[end]] + 1
-        starts = np.append(starts[inner <= best[end] + _TIE], end)
-    found, at = [], len(x)
+    n = len(x)
+    sums = np.concatenate([[0], np.cumsum(x)])
+    last = [0] * (n + 1)
+    # Of every live start: its position, the sum before it, the best cost up to it less the squares
+    # before it, the number of segments before it, and its range of means.
+    live = np.array([[0.0], [0.0], [0.0], [0.0], [-np.inf], [np.inf]])
+    for first in range(1, n + 1, BLOCK):
+        ends = np.arange(first, min(first + BLOCK, n + 1))
+        starts, before, costs, pieces, lowest, highest = live
+        shifts, lengths = sums[ends, None] - before, ends[:, None] - starts
+        inner = costs - shifts * shifts / lengths
+        least = inner.min(axis=1)
+        chosen = np.where(inner <= least[:, None] + _TIE, pieces, np.inf).argmin(axis=1)
+        new: list[tuple[int, float, float, float]] = []
+        for end, total, cost, start, count in zip(ends.tolist(), sums[ends].tolist(), least.tolist(), starts[chosen].tolist(), pieces[chosen].tolist()):
+            for at, earlier, own, parts in new:  # starts within the block
+                other = own - (total - earlier) ** 2 / (end - at)
+                if other < cost - _TIE or other <= cost + _TIE and parts < count:
+                    cost, start, count = other, at, parts
+            last[end] = int(start)
+            new.append((end, total, cost + penalty, count + 1))
+        ahead = new[-1][2] + _TIE - inner[-1]
+        middle, half = shifts[-1] / lengths[-1], np.sqrt(np.maximum(ahead, 0) / lengths[-1])
+        np.maximum(lowest, middle - half, out=lowest)
+        np.minimum(highest, middle + half, out=highest)
+        added = np.array([(*start, -np.inf, np.inf) for start in new]).T
+        live = np.concatenate([live[:, (ahead >= 0) & (lowest <= highest)], added], axis=1)
+    found, at = [], n
     while at:
-        at = int(last[at])
+        at = last[at]
         found.append(at)
     return found[::-1]
 
 
 def _segments(key: tuple, series: pd.DataFrame) -> pd.DataFrame:
     """The segments of one site's readings over all its years."""
-    days, readings = [], []
+    days, calendar, readings = [], [], []
     for year, ghi, scale in series.sort_values("year").itertuples(index=False, name=None):
-        first = dt.date(year, 1, 1)
-        length = (dt.date(year + 1, 1, 1) - first).days
-        own = [(first + dt.timedelta(i), v / scale) for i, v in enumerate(ghi[:length]) if v is not None and v == v]
-        days += [d for d, _ in own]
-        readings += [v for _, v in own]
+        dates = np.arange(f"{year:04d}-01-01", f"{year + 1:04d}-01-01", dtype="datetime64[D]")[:len(ghi)]
+        own = np.asarray(ghi, float)[:len(dates)] / scale
+        known = ~np.isnan(own)
+        number = np.arange(len(dates))
+        days.append(dates[known])
+        # 29 February is day 59 of a leap year, and no day of the others.
+        calendar.append((number + ((number >= 59) & (not _is_leap(year))))[known])
+        readings.append(own[known])
     columns = ["site_id", "segment", "first_date", "last_date", "n_days", "level"]
-    if not days:
+    if not sum(map(len, days)):
         return pd.DataFrame(columns=columns)
-    values = pd.Series(readings, dtype=float)
-    usual = values.groupby([d.month * 100 + d.day for d in days]).transform("mean")
+    days, values = np.concatenate(days), pd.Series(np.concatenate(readings))
+    usual = values.groupby(np.concatenate(calendar)).transform("mean")
     ratios = (values / usual.where(usual != 0)).fillna(1.0).to_numpy()
     n = len(ratios)
     penalty = 3 * np.log(n) * (np.diff(ratios) ** 2).mean() / 2 if n > 1 else 0.0
     starts = segment_starts(ratios, penalty)
-    rows = [(key[0], i, days[a], days[b - 1], b - a, ratios[a:b].mean()) for i, (a, b) in enumerate(zip(starts, [*starts[1:], n]), 1)]
+    rows = [(key[0], i, days[a].item(), days[b - 1].item(), b - a, ratios[a:b].mean()) for i, (a, b) in enumerate(zip(starts, [*starts[1:], n]), 1)]
     return pd.DataFrame(rows, columns=columns)
 
 

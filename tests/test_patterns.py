@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 from itertools import combinations
 
 import numpy as np
@@ -26,6 +27,27 @@ def test_segments_equal_a_search_over_all_splits():
         assert len(found) == min(len(o) for o in options if cost(o) <= least + 1e-9)
 
 
+def test_segments_of_long_series_equal_a_search_that_drops_nothing():
+    rng = np.random.default_rng(5)
+    for steps in (0, 3):
+        x = rng.normal(0, 0.2, 150) + np.repeat(rng.normal(0, steps, 5), 30)
+        sse = lambda a, b: ((x[a:b] - x[a:b].mean()) ** 2).sum()
+        best, starts = [0.0], [()]
+        for end in range(1, len(x) + 1):
+            cost, at = min((best[at] + sse(at, end) + 0.5, at) for at in range(end))
+            best.append(cost)
+            starts.append((*starts[at], at))
+        assert tuple(patterns.segment_starts(x, 0.5)) == starts[-1]
+
+
+def test_dropped_starts_keep_the_search_short():
+    """A steady series has no shift that would rule out earlier starts by cost alone."""
+    x = np.random.default_rng(6).normal(0, 0.2, 20_000)
+    began = time.process_time()
+    assert patterns.segment_starts(x, 3 * np.log(len(x)) * 0.04) == [0]
+    assert time.process_time() - began < 2
+
+
 def made_up_tables(spark, series):
     at = dt.datetime(2030, 1, 1)
     return (spark.createDataFrame([(s, y, at, v) for s, y, v in series], "site_id long, year int, delivered_at timestamp, ghi array<smallint>"),
