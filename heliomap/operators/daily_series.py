@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from calendar import isleap
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +15,7 @@ from .spatial import DEFAULT_RADIUS_MILES, radius_pairs
 
 # Distances between distributions closer than this count as equal.
 EQUAL_DISTANCE = 1e-9
+CALENDAR = pd.date_range("2001-01-01", "2001-12-31")  # a year without 29 February
 # So many nearest sites are asked at first for missing days.
 FIRST_ASKED = 4
 
@@ -22,27 +27,39 @@ def newest_series(ghi_series: DataFrame, grid_sites: DataFrame, irradiance_files
         .agg(F.max_by("ghi", "delivered_at").alias("ghi")).join(grid_sites.select("site_id"), "site_id", "left_semi")
 
 
+def _typical_months(key: tuple, series: pd.DataFrame) -> pd.DataFrame:
+    """One site's typical year from its series of year, ghi and scale_factor."""
+    series = series.sort_values("year")
+    years, readings = series["year"].to_numpy(), np.full((len(series), len(CALENDAR)), np.nan)
+    for row, year, ghi, scale in zip(readings, years.tolist(), series["ghi"], series["scale_factor"]):
+        own = np.asarray(ghi, float)
+        own = (np.delete(own, 59) if isleap(year) and len(own) > 59 else own)[:len(row)] / scale  # 29 February is day 59
+        row[:len(own)] = own
+    found = []
+    for month in range(1, 13):
+        days = CALENDAR.month == month
+        full = ~np.isnan(readings[:, days]).any(axis=1)
+        if not full.any():
+            continue
+        own = readings[full][:, days]
+        share = (own[:, None] <= own[..., None]).mean(axis=2)
+        distance = np.abs(share - np.searchsorted(np.sort(own, axis=None), own, "right") / own.size).mean(axis=1)
+        typical = int((distance <= distance.min() + EQUAL_DISTANCE).argmax())
+        found.append(pd.DataFrame({"site_id": key[0], "month": month, "day": CALENDAR.day[days], "source_year": years[full][typical], "ghi": own[typical]}))
+    return pd.concat(found) if found else pd.DataFrame(columns=["site_id", "month", "day", "source_year", "ghi"])
+
+
 def typical_solar_year(ghi_series: DataFrame, grid_sites: DataFrame, irradiance_files: DataFrame) -> DataFrame:
     """A year of daily irradiance per site, each calendar month taken from its most typical year.
 
     A year's month takes part if it has a reading on every day.  The most typical one is that
     whose distribution of daily values lies closest to the distribution over all years; the
-    earlier year wins a tie.  29 February is left out.
+    earlier year wins a tie.  29 February is left out.  Whole series are shuffled, not
+    their days, and a task holds one site at a time.
     """
-    days = newest_series(ghi_series, grid_sites, irradiance_files).select(
-        "site_id", "year", "scale_factor", F.posexplode("ghi").alias("i", "stored")).where(F.col("stored").isNotNull())
-    date = F.date_add(F.make_date("year", F.lit(1), F.lit(1)), F.col("i"))
-    days = days.withColumn("date", date).where((F.year("date") == F.col("year")) & (F.date_format("date", "MMdd") != "0229"))
-    days = days.select("site_id", "year", F.month("date").alias("month"), F.dayofmonth("date").alias("day"),
-                       (F.col("stored") / F.col("scale_factor")).alias("ghi"),
-                       F.when(F.month("date") == 2, 28).otherwise(F.dayofmonth(F.last_day("date"))).alias("length"))
-    month, own = Window.partitionBy("site_id", "month"), Window.partitionBy("site_id", "month", "year")
-    full = days.withColumn("n", F.count("*").over(own)).where(F.col("n") == F.col("length"))
-    apart = full.withColumn("apart", F.abs(F.cume_dist().over(own.orderBy("ghi")) - F.cume_dist().over(month.orderBy("ghi"))))
-    distance = apart.withColumn("distance", F.avg("apart").over(own))
-    near = distance.withColumn("least", F.min("distance").over(month)).where(F.col("distance") <= F.col("least") + EQUAL_DISTANCE)
-    return near.withColumn("source_year", F.min("year").over(month)).where(F.col("year") == F.col("source_year")) \
-        .select("site_id", "month", "day", F.col("source_year").cast("int").alias("source_year"), "ghi")
+    series = newest_series(ghi_series, grid_sites, irradiance_files).where(F.col("ghi").isNotNull()) \
+        .select("site_id", "year", F.col("ghi").cast("array<double>").alias("ghi"), F.col("scale_factor").cast("double").alias("scale_factor"))
+    return series.groupBy("site_id").applyInPandas(_typical_months, "site_id long, month int, day int, source_year int, ghi double")
 
 
 def _nearest_readings(gaps: DataFrame, series: DataFrame, sites: DataFrame, radius_miles: float) -> DataFrame:

@@ -163,3 +163,11 @@ def test_tilt(spark):
     # A steep roof that faces north has diffuse and reflected light only.
     sky = (1 + np.cos(np.radians(80))) / 2
     assert got[80.0, 0.0].tilted_power == pytest.approx(100 * (tilt.DIFFUSE_SHARE * sky + tilt.GROUND_REFLECTION * (1 - sky)))
+
+
+def test_typical_year_shuffles_series_not_days(spark):
+    """Made-up empty tables are enough to see how the rows travel."""
+    series = spark.createDataFrame([], "site_id long, year int, delivered_at timestamp, ghi array<int>")
+    files = spark.createDataFrame([], "year int, file_name string, dataset string, scale_factor double, units string, step_minutes int, n_steps int")
+    plan = daily_series.typical_solar_year(series, spark.createDataFrame([], "site_id long"), files)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan and "Window" not in plan
