@@ -29,48 +29,72 @@ from .graph import connected_components
 DEFAULT_CELL_DEGREES = 0.0005
 LEVEL_STEP = 8.0
 TOLERANCE_DEGREES = 1e-7
+TESTED_TOGETHER = 400_000  # pairs of coordinates, which bounds the memory of a test
 
 
 def _edges(rings: list[np.ndarray]) -> np.ndarray:
-    """Edges (x0, y0, x1, y1) of rings given as x, y, x, y, ...; a single point is an edge of length 0."""
-    points = [np.asarray(r, dtype=float).reshape(-1, 2) for r in rings]
-    return np.concatenate([np.hstack([p[:-1], p[1:]]) if len(p) > 1 else np.hstack([p, p]) for p in points])
+    """Edges (x0, y0, x1, y1) of rings given as x, y, x, y, ...; a single point is an edge of length 0.
 
+    Leading axes hold several outlines of the same numbers of corners.
+    """
+    points = [np.asarray(r, dtype=float) for r in rings]
+    points = [p.reshape(*p.shape[:-1], -1, 2) for p in points]
+    return np.concatenate([np.concatenate([p[..., :-1, :], p[..., 1:, :]] if p.shape[-2] > 1 else [p, p], -1) for p in points], -2)
 
-def _reaches(points: np.ndarray, edges: np.ndarray, closed: bool) -> bool:
+
+def _reaches(points: np.ndarray, edges: np.ndarray, closed: bool) -> np.ndarray:
     """Whether a point lies on one of the edges or, for ``closed`` rings, between them."""
-    a, d = edges[:, :2], edges[:, 2:] - edges[:, :2]
-    away = points[:, None] - a
-    along = np.clip((away * d).sum(2) / np.maximum((d * d).sum(1), 1e-300), 0, 1)
-    if (np.hypot(*np.moveaxis(away - along[..., None] * d, 2, 0)) <= TOLERANCE_DEGREES).any():
-        return True
+    points, edges = points[..., :, None, :], edges[..., None, :, :]
+    a, d = edges[..., :2], edges[..., 2:] - edges[..., :2]
+    away = points - a
+    along = np.clip((away * d).sum(-1) / np.maximum((d * d).sum(-1), 1e-300), 0, 1)
+    found = (np.hypot(*np.moveaxis(away - along[..., None] * d, -1, 0)) <= TOLERANCE_DEGREES).any((-2, -1))
     if not closed:
-        return False
-    spans = (a[:, 1] > points[:, None, 1]) != (edges[:, 3] > points[:, None, 1])
+        return found
+    spans = (a[..., 1] > points[..., 1]) != (edges[..., 3] > points[..., 1])
     with np.errstate(divide="ignore", invalid="ignore"):
-        right = away[..., 0] < d[:, 0] * away[..., 1] / d[:, 1]
-    return bool(((spans & right).sum(1) % 2 == 1).any())
+        right = away[..., 0] < d[..., 0] * away[..., 1] / d[..., 1]
+    return found | ((spans & right).sum(-1) % 2 == 1).any(-1)
+
+
+def _meet(one: np.ndarray, other: np.ndarray, one_closed: bool, other_closed: bool) -> np.ndarray:
+    """Whether outlines given by their edges share a point, for each pair of them."""
+    def sides(line: np.ndarray, points: np.ndarray) -> np.ndarray:
+        start = line[..., :, None, :2]
+        d, away = line[..., :, None, 2:] - start, points[..., None, :, :] - start
+        return np.sign(d[..., 0] * away[..., 1] - d[..., 1] * away[..., 0])
+
+    crossing = (sides(one, other[..., :2]) * sides(one, other[..., 2:]) < 0) \
+        & np.swapaxes(sides(other, one[..., :2]) * sides(other, one[..., 2:]) < 0, -1, -2)
+    return crossing.any((-2, -1)) | _reaches(one[..., :2], other, other_closed) | _reaches(one[..., 2:], other, other_closed) \
+        | _reaches(other[..., :2], one, one_closed) | _reaches(other[..., 2:], one, one_closed)
 
 
 def outlines_touch(a: list[np.ndarray], b: list[np.ndarray], a_closed: bool = True, b_closed: bool = True) -> bool:
     """Whether two outlines share a point.  Closed ones are areas, in which inner rings are holes."""
-    one, other = _edges(a), _edges(b)
-    if _reaches(one[:, :2], other, b_closed) or _reaches(one[:, 2:], other, b_closed) \
-            or _reaches(other[:, :2], one, a_closed) or _reaches(other[:, 2:], one, a_closed):
-        return True
+    return bool(_meet(_edges(a), _edges(b), a_closed, b_closed))
 
-    def sides(line: np.ndarray, points: np.ndarray) -> np.ndarray:
-        d, away = line[:, None, 2:] - line[:, None, :2], points[None] - line[:, None, :2]
-        return np.sign(d[..., 0] * away[..., 1] - d[..., 1] * away[..., 0])
 
-    return bool(((sides(one, other[:, :2]) * sides(one, other[:, 2:]) < 0)
-                 & (sides(other, one[:, :2]) * sides(other, one[:, 2:]) < 0).T).any())
+def pairs_touch(pairs: list[tuple[list[np.ndarray], list[np.ndarray], bool, bool]]) -> np.ndarray:
+    """``outlines_touch`` of many pairs; those with the same numbers of corners are tested together."""
+    alike: dict[tuple, list[int]] = {}
+    for i, (a, b, *closed) in enumerate(pairs):
+        alike.setdefault((*map(len, a), None, *map(len, b), *closed), []).append(i)
+    found = np.zeros(len(pairs), bool)
+    for key, members in alike.items():
+        corners = key.index(None)
+        step = max(1, TESTED_TOGETHER // (sum(key[:corners]) * sum(key[corners + 1:-2])))
+        for at in range(0, len(members), step):
+            some = members[at:at + step]
+            one, other = (_edges([np.stack(rings) for rings in zip(*(pairs[i][side] for i in some))]) for side in (0, 1))
+            found[some] = _meet(one, other, *key[-2:])
+    return found
 
 
 @F.pandas_udf(BooleanType())
 def _touch(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
     for columns in batches:
-        yield pd.Series([outlines_touch(*row) for row in zip(*columns)], dtype=bool)
+        yield pd.Series(pairs_touch(list(zip(*columns))), dtype=bool)
 
 
 def outline_id(text: Column) -> Column:

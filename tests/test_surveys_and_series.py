@@ -165,6 +165,24 @@ def test_tilt(spark):
     assert got[80.0, 0.0].tilted_power == pytest.approx(100 * (tilt.DIFFUSE_SHARE * sky + tilt.GROUND_REFLECTION * (1 - sky)))
 
 
+def test_outlines_are_tested_together_as_one_by_one(monkeypatch):
+    """Made-up outlines of several sizes, some with a hole and some that are lines."""
+    rng = random.Random(4)
+
+    def outline():
+        x, y, corners = rng.random() * 3, rng.random() * 3, rng.choice([3, 4, 4, 4, 6])
+        at = sorted(rng.random() * 2 * np.pi for _ in range(corners))
+        ring = lambda size: np.array([c for a in [*at, at[0]] for c in (x + size * np.cos(a), y + size * np.sin(a))])
+        return [ring(1), ring(0.5)][:rng.choice([1, 1, 2])]
+
+    pairs = [(outline(), outline(), rng.random() < 0.9, rng.random() < 0.9) for _ in range(400)]
+    expected = [adjacency.outlines_touch(*pair) for pair in pairs]
+    assert 50 < sum(expected) < 350
+    for together in (1, 10_000):
+        monkeypatch.setattr(adjacency, "TESTED_TOGETHER", together)
+        assert adjacency.pairs_touch(pairs).tolist() == expected
+
+
 def test_typical_year_shuffles_series_not_days(spark):
     """Made-up empty tables are enough to see how the rows travel."""
     series = spark.createDataFrame([], "site_id long, year int, delivered_at timestamp, ghi array<int>")
