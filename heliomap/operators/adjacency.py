@@ -14,7 +14,7 @@ components of the touching pairs are the structures.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from ..functions import wkt
+from ..functions.outlines import distinct_outlines
 from ..session import ensure_checkpoint_dir
 from .graph import connected_components
 
@@ -104,22 +104,19 @@ def outline_id(text: Column) -> Column:
 
 def shapes(roof_planes: DataFrame) -> DataFrame:
     """One row per distinct usable outline: shape_id, rings, closed, and its box x0, y0, x1, y1."""
-    df = wkt.with_geometry(roof_planes.select("the_geom_4326").distinct(), "the_geom_4326", "__geom")
-    rings = F.transform(F.flatten("__geom.parts"), lambda ring: F.flatten(F.transform(ring, lambda p: F.array(p["x"], p["y"]))))
-    df = df.where(F.size(F.flatten("__geom.parts")) > 0).select(
-        outline_id(F.col("the_geom_4326")).alias("shape_id"), rings.alias("rings"),
-        F.col("__geom.gtype").isin(*wkt.POLYGONAL).alias("closed"))
-    ends = [pick(F.transform(F.flatten("rings"), lambda v, i: F.when(i % 2 == axis, v))).alias(f"{name}{end}")
-            for end, pick in ((0, F.array_min), (1, F.array_max)) for axis, name in ((0, "x"), (1, "y"))]
-    return df.select("*", *ends)
+    return distinct_outlines(roof_planes, "the_geom_4326").select(
+        outline_id(F.col("the_geom_4326")).alias("shape_id"), F.flatten("parts").alias("rings"), "closed", "x0", "y0", "x1", "y1")
 
 
-def touching_pairs(shapes: DataFrame, cell_degrees: float = DEFAULT_CELL_DEGREES) -> DataFrame:
-    """Pairs (src, dst) of different shapes that touch, src below dst."""
+def meeting_boxes(shapes: DataFrame, cell_degrees: float = DEFAULT_CELL_DEGREES, within: Sequence[str] = ()) -> DataFrame:
+    """Pairs (src, dst) of different shapes whose boxes meet, src below dst.
+
+    Only shapes that are equal in the columns ``within``, which are never null, are compared.
+    """
     # A margin of the tolerance lets boxes meet that are a rounding error apart.
     grown = [(F.col(c) + F.lit(sign * TOLERANCE_DEGREES)).alias(c) for c, sign in (("x0", -1), ("y0", -1), ("x1", 1), ("y1", 1))]
     steps = F.log(F.greatest(F.col("x1") - F.col("x0"), F.col("y1") - F.col("y0")) / cell_degrees) / math.log(LEVEL_STEP)
-    boxes = shapes.select("shape_id", *grown).withColumn("level", F.greatest(F.lit(0), F.ceil(steps).cast("int")))
+    boxes = shapes.select(*within, "shape_id", *grown).withColumn("level", F.greatest(F.lit(0), F.ceil(steps).cast("int")))
     # One number for each size of cell in use, which are few as sizes grow in steps.
     levels = F.array(*[F.lit(r[0]) for r in boxes.select("level").distinct().collect()]).cast("array<int>")
 
@@ -128,16 +125,20 @@ def touching_pairs(shapes: DataFrame, cell_degrees: float = DEFAULT_CELL_DEGREES
         cell = lambda c: F.floor(F.col(c) / (F.lit(cell_degrees) * F.pow(F.lit(LEVEL_STEP), F.col("at")))).cast("long")
         rows = boxes.withColumn("at", F.explode(at)).withColumns({"first_x": cell("x0"), "first_y": cell("y0")}) \
             .withColumn("cx", F.explode(F.sequence("first_x", cell("x1")))).withColumn("cy", F.explode(F.sequence("first_y", cell("y1"))))
-        return rows.select("at", "cx", "cy", *[F.col(c).alias(f"{name}_{c}") for c in (*boxes.columns, "first_x", "first_y")])
+        return rows.select(*within, "at", "cx", "cy", *[F.col(c).alias(f"{name}_{c}") for c in (*boxes.columns, "first_x", "first_y") if c not in within])
 
     first = (F.col("cx") == F.greatest("a_first_x", "b_first_x")) & (F.col("cy") == F.greatest("a_first_y", "b_first_y"))
-    near = entered("a", True).join(entered("b", False), ["at", "cx", "cy"]).where(
+    return entered("a", True).join(entered("b", False), [*within, "at", "cx", "cy"]).where(
         ((F.col("a_level") > F.col("b_level")) | (F.col("a_shape_id") < F.col("b_shape_id"))) & first
         & (F.col("a_x0") <= F.col("b_x1")) & (F.col("b_x0") <= F.col("a_x1"))
         & (F.col("a_y0") <= F.col("b_y1")) & (F.col("b_y0") <= F.col("a_y1"))) \
-        .select(F.least("a_shape_id", "b_shape_id").alias("src"), F.greatest("a_shape_id", "b_shape_id").alias("dst"))
+        .select(*within, F.least("a_shape_id", "b_shape_id").alias("src"), F.greatest("a_shape_id", "b_shape_id").alias("dst"))
+
+
+def touching_pairs(shapes: DataFrame, cell_degrees: float = DEFAULT_CELL_DEGREES) -> DataFrame:
+    """Pairs (src, dst) of different shapes that touch, src below dst."""
     outline = lambda end: shapes.select(F.col("shape_id").alias(end), F.col("rings").alias(f"{end}_rings"), F.col("closed").alias(f"{end}_closed"))
-    return near.join(outline("src"), "src").join(outline("dst"), "dst") \
+    return meeting_boxes(shapes, cell_degrees).join(outline("src"), "src").join(outline("dst"), "dst") \
         .where(_touch("src_rings", "dst_rings", "src_closed", "dst_closed")).select("src", "dst")
 
 
