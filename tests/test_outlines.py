@@ -1,10 +1,16 @@
-"""Outlines read many at a time, against reading each on its own."""
+"""Outlines read and measured many at a time, against reading and measuring each on its own."""
 
 from __future__ import annotations
 
+import math
+import random
+
+import numpy as np
 import pyarrow as pa
+import pytest
 
 from heliomap.functions import outlines
+from heliomap.operators import overlap
 
 from . import python_geometry
 
@@ -30,3 +36,17 @@ def test_distinct_outlines_of_all_spellings(spark):
     assert got[TEXTS[8]].parts == got[TEXTS[10]].parts == got[TEXTS[0]].parts
     assert [got[TEXTS[3]][end] for end in ("x0", "y0", "x1", "y1")] == [-7, -7, 4.5, 4]
     assert {t for t, r in got.items() if not r.closed} == {"POINT (1 2)"}
+
+
+def test_areas_of_many_outlines_equal_those_of_each():
+    rng = random.Random(5)
+
+    def ring(corners, depth):
+        """Made-up corners around a point, some of them far enough inwards for edges to cross."""
+        turns = sorted(rng.uniform(0, 2 * math.pi) for _ in range(corners))
+        points = [(round(-93 + 1e-4 * r * math.cos(w), 7), round(28 + 1e-4 * r * math.sin(w), 7)) for w in turns for r in [rng.uniform(1 - depth, 1)]]
+        return [c for p in (*points, points[0]) for c in p]
+
+    shapes = [[[ring(n, depth) for _ in range(rings)] for _ in range(parts)] for n in (3, 4, 9, 200) for depth in (0, 0.9, 1.5) for rings, parts in ((1, 1), (2, 1), (1, 2))]
+    expected = [overlap.covered_area([[np.array(r) for r in p] for p in s]) for s in shapes]
+    assert overlap.areas(pa.array(shapes, outlines.ARROW_PARTS)).tolist() == pytest.approx(expected, rel=1e-6)
